@@ -23,3 +23,28 @@ def md5_unit(seed: int, key: Column) -> Column:
 def row_hash(*cols: Column | str) -> Column:
     """64-bit hash of the given columns (xxHash64), used for surrogate keys."""
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols])
+
+
+# Hex digits of the md5 digest kept for a surrogate key: 60 bits, always a
+# non-negative bigint.
+KEY_HEX_DIGITS = 15
+
+
+def serialized(c: Column, type_name: str) -> Column:
+    """Text form of a value used in key hashing: timestamps as epoch
+    microseconds, everything else as its string cast, NULL as ``\\N``."""
+    if type_name in ("timestamp", "timestamp_ntz"):
+        text = F.unix_micros(c.cast("timestamp")).cast("string")
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit("\\N"))
+
+
+def stable_key(df, *cols: str) -> Column:
+    """Surrogate key of the named columns of ``df``: the first 15 hex digits of
+    the md5 of their '|'-joined text, as a bigint.  It depends only on the
+    values, never on partitioning or order, so reruns reproduce it."""
+    types = dict(df.dtypes)
+    parts = [serialized(F.col(c), types[c]) for c in cols]
+    digest = F.md5(F.concat_ws("|", *parts))
+    return F.conv(F.substring(digest, 1, KEY_HEX_DIGITS), 16, 10).cast("bigint")

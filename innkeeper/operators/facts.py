@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeeper.functions.dates import date_key
-from innkeeper.functions.hashing import row_hash
+from innkeeper.functions.hashing import stable_key
 from innkeeper.operators.joins import checked_broadcast
 from innkeeper.operators.keys import with_copy_ordinal
 from innkeeper.operators.scd import VALID_FROM, VALID_TO
@@ -86,7 +86,7 @@ def with_row_ids(df: DataFrame, row_id: str, identity: list[str]) -> DataFrame:
     """A stable id per row, distinct for equal copies: a hash of the row and
     its ordinal among identical rows."""
     numbered = with_copy_ordinal(df, "_copy")
-    return numbered.withColumn(row_id, row_hash(*identity, "_copy")).drop("_copy")
+    return numbered.withColumn(row_id, stable_key(numbered, *identity, "_copy")).drop("_copy")
 
 
 def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFrame] | None = None,

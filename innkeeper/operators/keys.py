@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeeper.functions.hashing import row_hash
+from innkeeper.functions.hashing import stable_key
 
 # Copies of one row are expanded in chunks of this many, spread over tasks,
 # so a value repeated millions of times is not numbered by one task.
@@ -19,8 +19,8 @@ COPY_CHUNK = 100_000
 
 
 def with_hash_key(df: DataFrame, sk_column: str, *identity: str) -> DataFrame:
-    """Add ``sk_column`` = 64-bit hash of the identity columns."""
-    return df.withColumn(sk_column, row_hash(*identity))
+    """Add ``sk_column``, a stable hash of the identity columns."""
+    return df.withColumn(sk_column, stable_key(df, *identity))
 
 
 def with_copy_ordinal(df: DataFrame, ordinal: str, chunk: int = COPY_CHUNK) -> DataFrame:
