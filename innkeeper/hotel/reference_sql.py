@@ -336,3 +336,222 @@ WAREHOUSE_BODIES = {
 }
 
 REFERENCE_SQL = {name: with_warehouse(body) for name, body in {**WAREHOUSE_BODIES, **MART_BODIES}.items()}
+
+# ---------------------------------------------------------------- operations
+
+CUT = "TIMESTAMP '2025-01-01 00:00:00'"
+
+BEFORE_CUT = f""",
+acc_raw_guests_before AS (SELECT * FROM acc_raw_guests WHERE load_dttm <= {CUT}),
+acc_raw_room_categories_before AS (SELECT * FROM acc_raw_room_categories WHERE load_dttm <= {CUT}),
+acc_raw_maintenance_types_before AS (SELECT * FROM acc_raw_maintenance_types WHERE load_dttm <= {CUT}),
+{_history("guests_before", "raw_guests_before", "guest_id",
+          ["first_name", "last_name", "gender", "date_of_birth", "nationality", "country_of_residence"], "guest_sk")},
+{_history("rooms_before", "raw_room_categories_before", "room_category_id", ["category_name", "current_price"],
+          "room_category_sk")},
+{_history("mtypes_before", "raw_maintenance_types_before", "maintenance_type_id",
+          ["type", "current_price", "additional_info"], "maintenance_type_sk")},
+booking_before AS (
+    SELECT booking_id, status, expected_length_of_stay FROM acc_raw_bookings WHERE load_dttm <= {CUT}
+    QUALIFY row_number() OVER (PARTITION BY booking_id
+        ORDER BY load_dttm DESC, last_update DESC, status DESC, expected_length_of_stay DESC) = 1
+)
+"""
+
+
+def _with_before(body: str) -> str:
+    return "WITH " + WAREHOUSE.strip() + BEFORE_CUT + "\n" + body.strip()
+
+
+def _history_counts(name: str, after: str, before: str, key: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, inserted, closed, removed, 0 AS updated, inserted + closed AS records_processed
+    FROM (SELECT count(*) FILTER (WHERE b.{key} IS NULL) AS inserted,
+                 count(*) FILTER (WHERE a.{key} IS NOT NULL AND b.{key} IS NOT NULL
+                                  AND (a.valid_to <> b.valid_to OR a.is_active <> b.is_active)) AS closed,
+                 count(*) FILTER (WHERE a.{key} IS NULL) AS removed
+          FROM {after} a FULL JOIN {before} b ON a.{key} = b.{key} AND a.valid_from = b.valid_from)"""
+
+
+def _integrity(name: str, key: str, sk: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, count(*) AS versions, count(DISTINCT {key}) AS keys,
+      (SELECT count(DISTINCT a.{key}) FROM (SELECT *, row_number() OVER () AS rid FROM {name}) a
+         JOIN (SELECT *, row_number() OVER () AS rid FROM {name}) b
+           ON a.{key} = b.{key} AND a.rid <> b.rid AND a.valid_from < b.valid_to AND b.valid_from < a.valid_to
+          AND a.valid_from < a.valid_to AND b.valid_from < b.valid_to) AS overlapping_keys,
+      (SELECT count(*) FROM (SELECT {key} FROM {name} WHERE is_active GROUP BY {key} HAVING count(*) > 1))
+          AS multi_active_keys,
+      count(*) FILTER (WHERE valid_from >= valid_to) AS empty_versions,
+      (SELECT count(*) FROM (SELECT {sk} FROM {name} GROUP BY {sk} HAVING count(*) > 1)) AS duplicate_sks
+    FROM {name}"""
+
+
+def _orphans(table: str, column: str, parent: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS key_column, {column} AS key_value, count(*) AS orphan_rows
+    FROM {table} x WHERE {column} IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{column} = x.{column})
+    GROUP BY {column}"""
+
+
+def _rule_rows(table: str, cols: list[str], dates: list[str], nums: list[str], parents: list[str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, 'null' AS rule, count(*) FILTER (WHERE "
+             + " OR ".join(f"{c} IS NULL" for c in cols) + f") AS rejected_rows FROM {table} x"]
+    parts.append(f"SELECT '{table}', 'date', count(*) FILTER (WHERE "
+                 + " OR ".join(f"{c} IS NULL" for c in dates) + f") FROM {table} x")
+    if nums:
+        parts.append(f"SELECT '{table}', 'negative', count(*) FILTER (WHERE "
+                     + " OR ".join(f"{c} < 0" for c in nums) + f") FROM {table} x")
+    if parents:
+        parts.append(f"SELECT '{table}', 'orphan', count(*) FILTER (WHERE "
+                     + " OR ".join(parents) + f") FROM {table} x")
+    return "\nUNION ALL ".join(parts)
+
+
+def _missing_parent(column: str, parent: str) -> str:
+    return (f"({column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{column} = x.{column}))")
+
+
+_SEED_HASH = "('0x' || substr(md5('42:' || {k}), 1, 8))::BIGINT"
+
+OPERATION_BODIES = {
+    "current_guests": """
+        SELECT guest_id, first_name, last_name, gender, date_of_birth, nationality, country_of_residence, valid_from
+        FROM guests_dim WHERE is_active""",
+    "guests_as_of": """
+        SELECT guest_id, first_name, last_name, gender, date_of_birth, nationality, country_of_residence,
+               valid_from, valid_to
+        FROM guests_dim WHERE valid_from <= TIMESTAMP '2025-01-01 00:00:00'
+          AND TIMESTAMP '2025-01-01 00:00:00' < valid_to""",
+    "unresolved_fact_lookups": """
+        SELECT 'raw_booking_facts' AS table_name, booking_id, guest_id, room_category_id,
+               CAST(NULL AS VARCHAR) AS maintenance_type_id, created_at, load_dttm,
+               concat_ws(',', CASE WHEN guest_sk IS NULL THEN 'guest' END,
+                              CASE WHEN room_category_sk IS NULL THEN 'room' END) AS missing
+        FROM booking_fact_all WHERE guest_sk IS NULL OR room_category_sk IS NULL
+        UNION ALL
+        SELECT 'raw_revenue', NULL, NULL, room_category_id, NULL, created_at, load_dttm, 'room'
+        FROM revenue_fact_all WHERE room_category_sk IS NULL
+        UNION ALL
+        SELECT 'raw_maintenance_expenses', NULL, NULL, room_category_id, maintenance_type_id, created_at, load_dttm,
+               concat_ws(',', CASE WHEN room_category_sk IS NULL THEN 'room' END,
+                              CASE WHEN maintenance_type_sk IS NULL THEN 'type' END)
+        FROM maintenance_expense_fact_all WHERE room_category_sk IS NULL OR maintenance_type_sk IS NULL""",
+    "referential_orphans": "\nUNION ALL".join([
+        _orphans("raw_booking_facts", "guest_id", "raw_guests"),
+        _orphans("raw_booking_facts", "room_category_id", "raw_room_categories"),
+        _orphans("raw_revenue", "room_category_id", "raw_room_categories"),
+        _orphans("raw_maintenance_expenses", "room_category_id", "raw_room_categories"),
+        _orphans("raw_maintenance_expenses", "maintenance_type_id", "raw_maintenance_types")]),
+    "validation_reject_report": "\nUNION ALL ".join([
+        _rule_rows("raw_guests", GUEST_COLS, ["date_of_birth", "last_update"], [], []),
+        _rule_rows("raw_room_categories", ROOM_COLS, ["last_update"], ["current_price"], []),
+        _rule_rows("raw_maintenance_types", MTYPE_COLS, ["last_update"], ["current_price"], []),
+        _rule_rows("raw_bookings", BOOKING_COLS, ["last_update"], ["expected_length_of_stay"], []),
+        _rule_rows("raw_booking_facts", BOOKING_FACT_COLS, ["checkin_date", "checkout_date", "created_at"], [],
+                   [_missing_parent("guest_id", "raw_guests"),
+                    _missing_parent("room_category_id", "raw_room_categories")]),
+        _rule_rows("raw_stays", STAY_COLS, ["created_at"],
+                   ["days_late", "days_extend", "rating", "total_paid", "total_nights"], []),
+        _rule_rows("raw_revenue", REVENUE_COLS, ["date", "created_at"], ["amount"],
+                   [_missing_parent("room_category_id", "raw_room_categories")]),
+        _rule_rows("raw_maintenance_expenses", EXPENSE_COLS, ["date", "created_at"], ["amount"],
+                   [_missing_parent("room_category_id", "raw_room_categories"),
+                    _missing_parent("maintenance_type_id", "raw_maintenance_types")])]),
+    "dedupe_stage_rows": "SELECT DISTINCT * FROM acc_raw_booking_facts",
+    "incremental_extract": """
+        SELECT * FROM raw_booking_facts
+        WHERE created_at > TIMESTAMP '2024-06-01 00:00:00' AND created_at <= TIMESTAMP '2024-07-01 00:00:00'""",
+    "history_integrity_check": "\nUNION ALL".join([
+        _integrity("guests_dim", "guest_id", "guest_sk"),
+        _integrity("room_category_dim", "room_category_id", "room_category_sk"),
+        _integrity("room_maintenance_type_dim", "maintenance_type_id", "maintenance_type_sk")]),
+    "fact_load_reconciliation": """
+        SELECT 'booking_fact' AS table_name, (SELECT count(*) FROM raw_booking_facts) AS read_rows,
+               (SELECT count(*) FROM acc_raw_booking_facts) AS accepted_rows,
+               (SELECT count(*) FROM booking_fact) AS loaded_rows,
+               (SELECT count(*) FROM booking_fact_all WHERE guest_sk IS NULL OR room_category_sk IS NULL)
+                   AS unresolved_rows
+        UNION ALL
+        SELECT 'stay_fact', (SELECT count(*) FROM raw_stays), (SELECT count(*) FROM acc_raw_stays),
+               (SELECT count(*) FROM stay_fact), 0
+        UNION ALL
+        SELECT 'revenue_fact', (SELECT count(*) FROM raw_revenue), (SELECT count(*) FROM acc_raw_revenue),
+               (SELECT count(*) FROM revenue_fact),
+               (SELECT count(*) FROM revenue_fact_all WHERE room_category_sk IS NULL)
+        UNION ALL
+        SELECT 'maintenance_expense_fact', (SELECT count(*) FROM raw_maintenance_expenses),
+               (SELECT count(*) FROM acc_raw_maintenance_expenses), (SELECT count(*) FROM maintenance_expense_fact),
+               (SELECT count(*) FROM maintenance_expense_fact_all
+                WHERE room_category_sk IS NULL OR maintenance_type_sk IS NULL)""",
+    "merge_guest_history": "SELECT * FROM guests_dim",
+    "sample_bookings": f"""
+        SELECT booking_id, row_number() OVER (ORDER BY h, booking_id) <= 1000 AS sampled
+        FROM (SELECT booking_id, {_SEED_HASH.format(k='booking_id')} AS h FROM booking_dim)""",
+    "assign_weighted_category": f"""
+        SELECT guest_id, CASE WHEN u < CAST(0.3 AS DOUBLE) THEN '18-30' WHEN u < CAST(0.8 AS DOUBLE) THEN '30-60'
+                              ELSE '60-90' END AS label
+        FROM (SELECT guest_id, {_SEED_HASH.format(k='guest_id')} / 4294967296.0 AS u FROM guests_dim WHERE is_active)""",
+    "settle_bookings": """
+        SELECT booking_id,
+               CASE WHEN EXISTS (SELECT 1 FROM acc_raw_stays s WHERE s.booking_id = d.booking_id)
+                    THEN 'checked_in' ELSE 'cancelled' END AS status,
+               expected_length_of_stay, TIMESTAMP '2026-01-01 00:00:00' AS last_update
+        FROM booking_dim d WHERE status = 'waiting'""",
+    "bill_stays": """
+        SELECT s.booking_id, b.room_category_id,
+               CASE WHEN s.days_late < d.expected_length_of_stay THEN d.expected_length_of_stay
+                    ELSE d.expected_length_of_stay + s.days_extend END AS nights,
+               r.current_price AS price,
+               r.current_price * (CASE WHEN s.days_late < d.expected_length_of_stay THEN d.expected_length_of_stay
+                    ELSE d.expected_length_of_stay + s.days_extend END) AS bill,
+               b.checkout_date AS revenue_date
+        FROM acc_raw_stays s JOIN booking_dim d ON d.booking_id = s.booking_id
+        JOIN (SELECT booking_id, min(room_category_id) AS room_category_id, min(checkout_date) AS checkout_date
+              FROM acc_raw_booking_facts GROUP BY booking_id
+              HAVING count(DISTINCT room_category_id) = 1 AND count(DISTINCT checkout_date) = 1) b
+          ON b.booking_id = s.booking_id
+        JOIN room_category_dim r ON r.room_category_id = b.room_category_id
+         AND r.valid_from <= s.created_at AND s.created_at < r.valid_to""",
+    "audit_stay_billing": """
+        SELECT s.booking_id, s.created_at, s.total_nights, s.total_paid, r.current_price AS price,
+               r.current_price * s.total_nights AS expected_paid,
+               s.total_paid - r.current_price * s.total_nights AS difference
+        FROM acc_raw_stays s
+        JOIN (SELECT booking_id, min(room_category_id) AS room_category_id FROM acc_raw_booking_facts
+              GROUP BY booking_id HAVING count(DISTINCT room_category_id) = 1) b ON b.booking_id = s.booking_id
+        JOIN room_category_dim r ON r.room_category_id = b.room_category_id
+         AND r.valid_from <= s.created_at AND s.created_at < r.valid_to
+        WHERE s.total_paid <> r.current_price * s.total_nights""",
+    "cost_maintenance": """
+        SELECT e.maintenance_type_id, e.room_category_id, e.created_at, e.amount, t.current_price AS price,
+               e.amount = t.current_price AS matches
+        FROM acc_raw_maintenance_expenses e JOIN room_maintenance_type_dim t
+          ON t.maintenance_type_id = e.maintenance_type_id AND t.valid_from <= e.created_at
+         AND e.created_at < t.valid_to""",
+}
+
+BEFORE_BODIES = {
+    "merge_booking_dim": """
+        SELECT a.booking_id, a.status, a.expected_length_of_stay,
+               CASE WHEN b.booking_id IS NULL THEN 'inserted'
+                    WHEN a.status IS DISTINCT FROM b.status
+                      OR a.expected_length_of_stay IS DISTINCT FROM b.expected_length_of_stay THEN 'updated'
+                    ELSE 'unchanged' END AS change
+        FROM booking_dim a LEFT JOIN booking_before b ON b.booking_id = a.booking_id""",
+    "load_change_counts": "\nUNION ALL".join([
+        _history_counts("guests_dim", "guests_dim", "guests_before", "guest_id"),
+        _history_counts("room_category_dim", "room_category_dim", "rooms_before", "room_category_id"),
+        _history_counts("room_maintenance_type_dim", "room_maintenance_type_dim", "mtypes_before",
+                        "maintenance_type_id"),
+        """
+    SELECT 'booking_dim', inserted, 0, 0, updated, inserted + updated
+    FROM (SELECT count(*) FILTER (WHERE b.booking_id IS NULL) AS inserted,
+                 count(*) FILTER (WHERE b.booking_id IS NOT NULL AND (a.status IS DISTINCT FROM b.status
+                     OR a.expected_length_of_stay IS DISTINCT FROM b.expected_length_of_stay)) AS updated
+          FROM booking_dim a LEFT JOIN booking_before b ON b.booking_id = a.booking_id)"""]),
+}
+
+REFERENCE_SQL.update({name: with_warehouse(body) for name, body in OPERATION_BODIES.items()})
+REFERENCE_SQL.update({name: _with_before(body) for name, body in BEFORE_BODIES.items()})

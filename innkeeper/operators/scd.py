@@ -132,3 +132,63 @@ def upsert_latest(existing: DataFrame, new_rows: DataFrame, spec: OverwriteSpec)
     values = [F.when(F.col("_new").isNotNull(), F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c)
               for c in spec.payload]
     return j.select(spec.key, *values, change.alias("change"))
+
+
+def current_versions(history: DataFrame) -> DataFrame:
+    """The open version of every key that is not deleted."""
+    return history.where(F.col(IS_ACTIVE))
+
+
+def versions_as_of(history: DataFrame, at) -> DataFrame:
+    """Versions valid at ``at``: ``valid_from <= at < valid_to``."""
+    t = F.lit(at).cast("timestamp_ntz")
+    return history.where((F.col(VALID_FROM) <= t) & (t < F.col(VALID_TO)))
+
+
+def integrity_summary(history: DataFrame, spec: HistorySpec, table_name: str | None = None) -> DataFrame:
+    """One row of checks for a type 2 history.
+
+    Overlaps are found between neighbours in ``valid_from`` order (non-empty
+    versions only): if any two versions of a key intersect, some adjacent pair
+    does, so one window pass per key suffices.
+    """
+    nonempty = history.where(F.col(VALID_FROM) < F.col(VALID_TO))
+    by_key = Window.partitionBy(spec.key).orderBy(VALID_FROM, VALID_TO)
+    nxt = nonempty.withColumn("_nf", F.lead(VALID_FROM).over(by_key))
+    overlap_keys = (nxt.where(F.col("_nf") < F.col(VALID_TO)).select(spec.key).distinct()
+                    .agg(F.count(F.lit(1)).alias("overlapping_keys")))
+    per_key = history.groupBy(spec.key).agg(F.count_if(F.col(IS_ACTIVE)).alias("_act"))
+    multi = per_key.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("_act") > 1).alias("multi_active_keys"))
+    per_sk = history.groupBy(spec.sk_column).agg(F.count(F.lit(1)).alias("_n"))
+    dup = per_sk.agg(F.count_if(F.col("_n") > 1).alias("duplicate_sks"))
+    totals = history.agg(F.count(F.lit(1)).alias("versions"),
+                         F.count_if(F.col(VALID_FROM) >= F.col(VALID_TO)).alias("empty_versions"))
+    return totals.select(
+        F.lit(table_name or spec.table).alias("table_name"), F.col("versions").cast("bigint"),
+        F.lit(multi.select("keys").scalar()).cast("bigint").alias("keys"),
+        F.lit(overlap_keys.scalar()).cast("bigint").alias("overlapping_keys"),
+        F.lit(multi.select("multi_active_keys").scalar()).cast("bigint").alias("multi_active_keys"),
+        F.col("empty_versions").cast("bigint"),
+        F.lit(dup.scalar()).cast("bigint").alias("duplicate_sks"))
+
+
+def change_counts(before: DataFrame, after: DataFrame, spec: HistorySpec, table_name: str | None = None) -> DataFrame:
+    """Versions inserted, closed and removed between two builds of a history."""
+    ch = history_changes(before, after, spec)
+    agg = ch.agg(F.count_if(F.col("change") == "inserted").alias("inserted"),
+                 F.count_if(F.col("change") == "closed").alias("closed"),
+                 F.count_if(F.col("change") == "removed").alias("removed"))
+    return agg.select(F.lit(table_name or spec.table).alias("table_name"),
+                      F.col("inserted").cast("bigint"), F.col("closed").cast("bigint"),
+                      F.col("removed").cast("bigint"), F.lit(0).cast("bigint").alias("updated"),
+                      (F.col("inserted") + F.col("closed")).cast("bigint").alias("records_processed"))
+
+
+def overwrite_change_counts(upserted: DataFrame, table_name: str) -> DataFrame:
+    """Keys inserted and updated by a type 1 upsert (see :func:`upsert_latest`)."""
+    agg = upserted.agg(F.count_if(F.col("change") == "inserted").alias("inserted"),
+                       F.count_if(F.col("change") == "updated").alias("updated"))
+    return agg.select(F.lit(table_name).alias("table_name"), F.col("inserted").cast("bigint"),
+                      F.lit(0).cast("bigint").alias("closed"), F.lit(0).cast("bigint").alias("removed"),
+                      F.col("updated").cast("bigint"),
+                      (F.col("inserted") + F.col("updated")).cast("bigint").alias("records_processed"))
