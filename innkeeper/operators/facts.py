@@ -82,22 +82,29 @@ def with_date_keys(df: DataFrame, date_keys: tuple[tuple[str, str], ...]) -> Dat
     return df
 
 
-def with_row_ids(df: DataFrame, row_id: str, identity: list[str]) -> DataFrame:
+def with_row_ids(df: DataFrame, row_id: str, identity: list[str], offsets: DataFrame | None = None) -> DataFrame:
     """A stable id per row, distinct for equal copies: a hash of the row and
-    its ordinal among identical rows."""
+    its ordinal among identical rows.  ``offsets`` (identity columns plus
+    ``_offset``) counts copies already numbered by an earlier load, so copies
+    split across increments continue the numbering instead of repeating it."""
     numbered = with_copy_ordinal(df, "_copy")
+    if offsets is not None:
+        numbered = (numbered.join(offsets, identity, "left")
+                    .withColumn("_copy", F.col("_copy") + F.coalesce(F.col("_offset"), F.lit(0)))
+                    .drop("_offset"))
     return numbered.withColumn(row_id, stable_key(numbered, *identity, "_copy")).drop("_copy")
 
 
 def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFrame] | None = None,
                hist_specs: dict[str, HistorySpec] | None = None, output: list[str] | None = None,
-               boundary: str = "half_open") -> FactLoad:
+               boundary: str = "half_open", ordinal_offsets: DataFrame | None = None) -> FactLoad:
     """Resolve and key ``accepted`` rows of a fact.
 
     ``output`` lists the fact table's columns in order; lookup keys, the
     timestamp used for the lookup and load stamps are dropped by omission.
     """
-    base = with_row_ids(accepted, spec.row_id, accepted.columns) if spec.row_id else accepted
+    base = (with_row_ids(accepted, spec.row_id, accepted.columns, ordinal_offsets) if spec.row_id
+            else accepted)
     resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary)
     resolved = with_date_keys(resolved, spec.date_keys)
     ok = F.col(MISSING).isNull()
