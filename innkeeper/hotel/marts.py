@@ -36,12 +36,19 @@ def _calendar(w, *cols: str) -> DataFrame:
     return F.broadcast(cal) if days <= BROADCAST_MAX_ROWS else cal
 
 
+def _small(w, name: str, *cols: str) -> DataFrame:
+    """A small dimension, broadcast behind a size check (shared when ``w`` offers one)."""
+    if hasattr(w, "small_dimension"):
+        return w.small_dimension(name).select(*cols)
+    return checked_broadcast(getattr(w, name).select(*cols))
+
+
 def _rooms(w) -> DataFrame:
-    return checked_broadcast(w.room_category_dim.select("room_category_sk", "category_name"))
+    return _small(w, "room_category_dim", "room_category_sk", "category_name")
 
 
 def _mtypes(w) -> DataFrame:
-    return checked_broadcast(w.room_maintenance_type_dim.select("maintenance_type_sk", "type"))
+    return _small(w, "room_maintenance_type_dim", "maintenance_type_sk", "type")
 
 
 def _guests(w, *cols: str) -> DataFrame:

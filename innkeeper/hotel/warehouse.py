@@ -19,10 +19,15 @@ from innkeeper.hotel import schemas as S
 from innkeeper.hotel import specs as H
 from innkeeper.operators.calendar import DEFAULT_END, DEFAULT_START, build_date_dim
 from innkeeper.operators.facts import FactLoad, load_facts
+from innkeeper.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast
 from innkeeper.operators.quality import StageResult, validate
 from innkeeper.operators.scd import build_history, latest_per_key
 from innkeeper.sources.extracts import read_extract
 
+# Dimensions expected to stay small whatever the volume of facts; their size
+# is still checked before they are broadcast.
+SMALL_DIMENSIONS = ("room_category_dim", "room_maintenance_type_dim")
+
 RAW_SCHEMAS = {
     H.GUESTS: S.RAW_GUESTS, H.ROOMS: S.RAW_ROOM_CATEGORIES, H.MTYPES: S.RAW_MAINTENANCE_TYPES,
     H.BOOKINGS: S.RAW_BOOKINGS, H.BOOKING_FACTS: S.RAW_BOOKING_FACTS, H.STAYS: S.RAW_STAYS,
@@ -30,9 +35,34 @@ RAW_SCHEMAS = {
 }
 
 
+class _LazyExtracts(dict):
+    """Extracts of one folder, each scanned (planned) on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._spark, self._folder = spark, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = read_extract(self._spark, self._folder, name, RAW_SCHEMAS[name])
+        self[name] = df
+        return df
+
+    def __iter__(self):
+        return iter(RAW_SCHEMAS)
+
+    def keys(self):
+        return RAW_SCHEMAS.keys()
+
+    def items(self):
+        return [(name, self[name]) for name in RAW_SCHEMAS]
+
+    def values(self):
+        return [self[name] for name in RAW_SCHEMAS]
+
+
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The eight extracts in ``folder`` with their declared schemas."""
-    return {name: read_extract(spark, folder, name, schema) for name, schema in RAW_SCHEMAS.items()}
+    """The eight extracts in ``folder`` with their declared schemas (read on first use)."""
+    return _LazyExtracts(spark, folder)
 
 
 def stage_all(raw: dict[str, DataFrame]) -> dict[str, StageResult]:
@@ -40,6 +70,19 @@ def stage_all(raw: dict[str, DataFrame]) -> dict[str, StageResult]:
     return {name: validate(raw[name], H.STAGE_SPECS[name], raw) for name in H.RAW_TABLES}
 
 
+class _LazyStage(dict):
+    """Stage results validated on first use, one extract at a time."""
+
+    def __init__(self, raw: dict[str, DataFrame]):
+        super().__init__()
+        self._raw = raw
+
+    def __missing__(self, name: str) -> StageResult:
+        result = validate(self._raw[name], H.STAGE_SPECS[name], self._raw)
+        self[name] = result
+        return result
+
+
 class HotelWarehouse:
     """Lazy star schema over one set of raw extracts.
 
@@ -64,8 +107,8 @@ class HotelWarehouse:
 
     # staging
     @cached_property
-    def staged(self) -> dict[str, StageResult]:
-        return stage_all(self.raw)
+    def staged(self) -> "_LazyStage":
+        return _LazyStage(self.raw)
 
     def accepted(self, raw_table: str) -> DataFrame:
         return self.staged[raw_table].accepted
@@ -94,12 +137,29 @@ class HotelWarehouse:
     def history(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def _small(self) -> dict[str, bool]:
+        return {}
+
+    def small_dimension(self, name: str) -> DataFrame:
+        """Dimension ``name``, broadcast when its size is proven small.
+
+        The size is checked once per warehouse and the checked frame stays
+        cached, so every lookup and mart joining it shares one check.
+        """
+        if name not in self._small:
+            frame = checked_broadcast(self.history(name), BROADCAST_MAX_ROWS)
+            self._small[name] = frame
+            self.__dict__[name] = frame
+        return self._small[name]
+
     # facts
     def fact_load(self, fact_table: str) -> FactLoad:
         spec = H.FACTS[fact_table]
-        histories = {lk.dimension: self.history(lk.dimension) for lk in spec.lookups}
+        histories = {lk.dimension: (self.small_dimension(lk.dimension) if lk.dimension in SMALL_DIMENSIONS
+                                    else self.history(lk.dimension)) for lk in spec.lookups}
         return load_facts(self.accepted(spec.source), spec, histories, H.HISTORIES,
-                          H.FACT_COLUMNS[fact_table], self.boundary)
+                          H.FACT_COLUMNS[fact_table], self.boundary, checked=frozenset(SMALL_DIMENSIONS))
 
     @cached_property
     def _booking_load(self) -> FactLoad:

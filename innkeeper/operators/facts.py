@@ -52,7 +52,8 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
                               F.col(hist_spec.sk_column),
                               F.col(VALID_FROM).alias(f"{prefix}_vf"),
                               F.col(VALID_TO).alias(f"{prefix}_vt"))
-    versions = checked_broadcast(versions, broadcast_rows)
+    if broadcast_rows > 0:
+        versions = checked_broadcast(versions, broadcast_rows)
     ts = F.col(at)
     upper = ts <= F.col(f"{prefix}_vt") if boundary == "closed" else ts < F.col(f"{prefix}_vt")
     cond = (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & (F.col(f"{prefix}_vf") <= ts) & upper
@@ -63,13 +64,17 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
 
 
 def resolve(fact: DataFrame, spec: FactSpec, histories: dict[str, DataFrame],
-            hist_specs: dict[str, HistorySpec], boundary: str = "half_open") -> DataFrame:
+            hist_specs: dict[str, HistorySpec], boundary: str = "half_open",
+            checked: frozenset[str] = frozenset()) -> DataFrame:
     """Apply every lookup of ``spec``; adds the surrogate keys and ``missing``,
-    the comma-joined names of failed lookups (NULL when all succeed)."""
+    the comma-joined names of failed lookups (NULL when all succeed).
+    Histories named in ``checked`` were already size-checked (and broadcast
+    when small) by the caller and are joined as given."""
     out = fact
     for lookup in spec.lookups:
+        rows = 0 if lookup.dimension in checked else LOOKUP_BROADCAST_ROWS
         out = attach_version(out, histories[lookup.dimension], hist_specs[lookup.dimension], lookup,
-                             spec.at, boundary)
+                             spec.at, boundary, rows)
     failed = [F.when(F.col(hist_specs[lk.dimension].sk_column).isNull(), F.lit(lk.name))
               for lk in spec.lookups]
     missing = F.concat_ws(",", *failed) if failed else F.lit("")
@@ -97,7 +102,8 @@ def with_row_ids(df: DataFrame, row_id: str, identity: list[str], offsets: DataF
 
 def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFrame] | None = None,
                hist_specs: dict[str, HistorySpec] | None = None, output: list[str] | None = None,
-               boundary: str = "half_open", ordinal_offsets: DataFrame | None = None) -> FactLoad:
+               boundary: str = "half_open", ordinal_offsets: DataFrame | None = None,
+               checked: frozenset[str] = frozenset()) -> FactLoad:
     """Resolve and key ``accepted`` rows of a fact.
 
     ``output`` lists the fact table's columns in order; lookup keys, the
@@ -105,7 +111,7 @@ def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFra
     """
     base = (with_row_ids(accepted, spec.row_id, accepted.columns, ordinal_offsets) if spec.row_id
             else accepted)
-    resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary)
+    resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary, checked)
     resolved = with_date_keys(resolved, spec.date_keys)
     ok = F.col(MISSING).isNull()
     loaded = resolved.where(ok)

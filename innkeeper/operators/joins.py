@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,16 @@ BROADCAST_MAX_ROWS = 2_000_000
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame
-    is returned as is and Spark shuffles both sides (adaptive execution can
+    The check reads at most ``max_rows + 1`` rows.  A frame within the bound
+    is kept cached for the join that follows; above the bound it is released
+    and returned as is, and Spark shuffles both sides (adaptive execution can
     still switch to a broadcast at run time from measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        # The counted rows stay cached, so the join does not recompute them.
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
 
 
