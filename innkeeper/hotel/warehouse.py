@@ -19,7 +19,7 @@ from innkeeper.hotel import schemas as S
 from innkeeper.hotel import specs as H
 from innkeeper.operators.calendar import DEFAULT_END, DEFAULT_START, build_date_dim
 from innkeeper.operators.facts import FactLoad, load_facts
-from innkeeper.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast
+from innkeeper.operators.joins import BROADCAST_MAX_ROWS, bounded
 from innkeeper.operators.quality import StageResult, validate
 from innkeeper.operators.scd import build_history, latest_per_key
 from innkeeper.sources.extracts import read_extract
@@ -139,6 +139,7 @@ class HotelWarehouse:
 
     @cached_property
     def _small(self) -> dict[str, bool]:
+        """Whether each size-checked dimension was small enough to broadcast."""
         return {}
 
     def small_dimension(self, name: str) -> DataFrame:
@@ -148,18 +149,21 @@ class HotelWarehouse:
         cached, so every lookup and mart joining it shares one check.
         """
         if name not in self._small:
-            frame = checked_broadcast(self.history(name), BROADCAST_MAX_ROWS)
-            self._small[name] = frame
-            self.__dict__[name] = frame
-        return self._small[name]
+            kept, _ = bounded(self.history(name), BROADCAST_MAX_ROWS)
+            self._small[name] = kept is not None
+            if kept is not None:
+                self.__dict__[name] = F.broadcast(kept)
+        return self.history(name)
 
     # facts
     def fact_load(self, fact_table: str) -> FactLoad:
         spec = H.FACTS[fact_table]
         histories = {lk.dimension: (self.small_dimension(lk.dimension) if lk.dimension in SMALL_DIMENSIONS
                                     else self.history(lk.dimension)) for lk in spec.lookups}
+        checked = frozenset(d for d in histories if self._small.get(d))
+        large = frozenset(d for d in histories if self._small.get(d) is False)
         return load_facts(self.accepted(spec.source), spec, histories, H.HISTORIES,
-                          H.FACT_COLUMNS[fact_table], self.boundary, checked=frozenset(SMALL_DIMENSIONS))
+                          H.FACT_COLUMNS[fact_table], self.boundary, checked=checked, large=large)
 
     @cached_property
     def _booking_load(self) -> FactLoad:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from innkeeper.functions.dates import date_key
 from innkeeper.functions.hashing import stable_key
-from innkeeper.operators.joins import checked_broadcast
+from innkeeper.operators.joins import HOT_KEY_ROWS, bounded, split_hot_left_join
 from innkeeper.operators.keys import with_copy_ordinal
 from innkeeper.operators.scd import VALID_FROM, VALID_TO
 from innkeeper.specs import FactSpec, HistorySpec, Lookup
@@ -25,7 +25,7 @@ from innkeeper.specs import FactSpec, HistorySpec, Lookup
 MISSING = "missing"
 
 # Histories up to this size are broadcast to the fact scan; larger ones are
-# joined by shuffle, with adaptive skew splitting for hot business keys.
+# joined by shuffle, with the facts of hot business keys split over tasks.
 LOOKUP_BROADCAST_ROWS = 2_000_000
 
 
@@ -39,25 +39,36 @@ class FactLoad:
 
 
 def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec, lookup: Lookup,
-                   at: str, boundary: str = "half_open", broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+                   at: str, boundary: str = "half_open", broadcast_rows: int | None = LOOKUP_BROADCAST_ROWS,
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left-join ``fact`` to the version of ``history`` valid at ``fact[at]``.
 
     Adds ``hist_spec.sk_column`` (NULL when no version matches) and, when the
     lookup asks for it, the matched version's start.  ``boundary='closed'``
     matches ``valid_from <= at <= valid_to`` instead, which doubles facts on a
     boundary between two versions.
+
+    ``broadcast_rows`` bounds the history size that is broadcast; ``0`` says
+    the history is known to be larger, ``None`` that the caller already
+    placed it (broadcast) and it is joined as given.  A history joined by
+    shuffle has the facts of keys with more than ``hot_rows`` rows split.
     """
     prefix = f"_{lookup.name}"
     versions = history.select(F.col(hist_spec.key).alias(f"{prefix}_k"),
                               F.col(hist_spec.sk_column),
                               F.col(VALID_FROM).alias(f"{prefix}_vf"),
                               F.col(VALID_TO).alias(f"{prefix}_vt"))
-    if broadcast_rows > 0:
-        versions = checked_broadcast(versions, broadcast_rows)
     ts = F.col(at)
     upper = ts <= F.col(f"{prefix}_vt") if boundary == "closed" else ts < F.col(f"{prefix}_vt")
-    cond = (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & (F.col(f"{prefix}_vf") <= ts) & upper
-    joined = fact.join(versions, cond, "left")
+    in_range = (F.col(f"{prefix}_vf") <= ts) & upper
+    small = None
+    if broadcast_rows:
+        small, _ = bounded(versions, broadcast_rows)
+    if broadcast_rows is None or small is not None:
+        placed = versions if small is None else F.broadcast(small)
+        joined = fact.join(placed, (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & in_range, "left")
+    else:
+        joined = split_hot_left_join(fact, versions, lookup.fact_key, f"{prefix}_k", in_range, hot_rows)
     if lookup.valid_from_as:
         joined = joined.withColumnRenamed(f"{prefix}_vf", lookup.valid_from_as)
     return joined.drop(f"{prefix}_k", f"{prefix}_vf", f"{prefix}_vt")
@@ -65,14 +76,16 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
 
 def resolve(fact: DataFrame, spec: FactSpec, histories: dict[str, DataFrame],
             hist_specs: dict[str, HistorySpec], boundary: str = "half_open",
-            checked: frozenset[str] = frozenset()) -> DataFrame:
+            checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset()) -> DataFrame:
     """Apply every lookup of ``spec``; adds the surrogate keys and ``missing``,
     the comma-joined names of failed lookups (NULL when all succeed).
-    Histories named in ``checked`` were already size-checked (and broadcast
-    when small) by the caller and are joined as given."""
+    Histories named in ``checked`` were already broadcast by the caller and
+    are joined as given; those in ``large`` are known to be too big to
+    broadcast; the others are size-checked here."""
     out = fact
     for lookup in spec.lookups:
-        rows = 0 if lookup.dimension in checked else LOOKUP_BROADCAST_ROWS
+        rows = (None if lookup.dimension in checked else 0 if lookup.dimension in large
+                else LOOKUP_BROADCAST_ROWS)
         out = attach_version(out, histories[lookup.dimension], hist_specs[lookup.dimension], lookup,
                              spec.at, boundary, rows)
     failed = [F.when(F.col(hist_specs[lk.dimension].sk_column).isNull(), F.lit(lk.name))
@@ -103,7 +116,7 @@ def with_row_ids(df: DataFrame, row_id: str, identity: list[str], offsets: DataF
 def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFrame] | None = None,
                hist_specs: dict[str, HistorySpec] | None = None, output: list[str] | None = None,
                boundary: str = "half_open", ordinal_offsets: DataFrame | None = None,
-               checked: frozenset[str] = frozenset()) -> FactLoad:
+               checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset()) -> FactLoad:
     """Resolve and key ``accepted`` rows of a fact.
 
     ``output`` lists the fact table's columns in order; lookup keys, the
@@ -111,7 +124,7 @@ def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFra
     """
     base = (with_row_ids(accepted, spec.row_id, accepted.columns, ordinal_offsets) if spec.row_id
             else accepted)
-    resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary, checked)
+    resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary, checked, large)
     resolved = with_date_keys(resolved, spec.date_keys)
     ok = F.col(MISSING).isNull()
     loaded = resolved.where(ok)

@@ -1,29 +1,48 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join helpers: broadcasts behind a size check, and joins that split hot keys."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innkeeper.operators.keys import collapse_copies, expand_copies
+
 # Largest row count a dimension may have and still be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# A join key with more rows than this on the streamed side is split over
+# several tasks, one split per this many rows.
+HOT_KEY_ROWS = 1_000_000
+
+# Most hot keys one join splits.  Keys are counted exactly, so there are at
+# most rows / HOT_KEY_ROWS of them; beyond this bound the join falls back to
+# adaptive skew splitting.
+MAX_HOT_KEYS = 200_000
+
+
+def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame | None, int]:
+    """``(df cached, row count)`` when ``df`` provably has at most ``max_rows``
+    rows, else ``(None, max_rows + 1)``.  The check reads at most
+    ``max_rows + 1`` rows; a frame within the bound stays cached so the join
+    that follows does not recompute it."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return kept, n
+    kept.unpersist()
+    return None, n
+
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows.  A frame within the bound
-    is kept cached for the join that follows; above the bound it is released
-    and returned as is, and Spark shuffles both sides (adaptive execution can
-    still switch to a broadcast at run time from measured sizes).
+    Above the bound ``df`` is returned as is, and Spark shuffles both sides
+    (adaptive execution can still switch to a broadcast at run time from
+    measured sizes).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(max_rows + 1).count() <= max_rows:
-        # The counted rows stay cached, so the join does not recompute them.
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    kept, _ = bounded(df, max_rows)
+    return F.broadcast(kept) if kept is not None else df
 
 
 def distinct_keys(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
@@ -31,3 +50,45 @@ def distinct_keys(df: DataFrame, column: str, alias: str | None = None) -> DataF
     repeated keys before the shuffle, so a hot key costs one row per task."""
     out = df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias or column))
     return out.distinct()
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Values of ``key`` held by more than ``hot_rows`` rows of ``df``, as
+    ``_hot_key``, with ``_splits``: how many tasks share each one."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > hot_rows).select(
+        F.col(key).alias("_hot_key"), F.ceil(F.col("_n") / hot_rows).cast("int").alias("_splits"))
+
+
+def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                        residual: Column | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key`` (and
+    ``residual``), with the rows of hot left keys spread over several tasks.
+
+    The right side must hold few rows per key (a dimension history).  Rows of
+    a hot key are first collapsed to distinct rows with a copy count (a group
+    of identical rows is one row), each distinct row is given one of the
+    key's splits by its hash, the right rows of the key are copied to every
+    split, and the copies are regenerated in bounded chunks after the join.
+    Other keys join as usual.  Column names of the two sides must differ.
+    """
+    cond = F.col(left_key) == F.col(right_key)
+    if residual is not None:
+        cond = cond & residual
+    hot, n = bounded(hot_keys(left, left_key, hot_rows), MAX_HOT_KEYS)
+    if hot is None or n == 0:
+        if hot is not None:
+            hot.unpersist()
+        return left.join(right, cond, "left")
+    hot = F.broadcast(hot)
+    cols = left.columns
+    tagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left").drop("_hot_key")
+    cold = tagged.where(F.col("_splits").isNull()).drop("_splits").join(right, cond, "left")
+    heavy = collapse_copies(tagged.where(F.col("_splits").isNotNull()), "_copies")
+    heavy = heavy.withColumn("_lsplit", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_splits")))
+    heavy_right = (right.join(hot, F.col(right_key) == F.col("_hot_key"))
+                   .withColumn("_rsplit", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
+                   .drop("_hot_key", "_splits"))
+    matched = heavy.join(heavy_right, cond & (F.col("_lsplit") == F.col("_rsplit")), "left")
+    matched = expand_copies(matched.drop("_splits", "_lsplit", "_rsplit"), "_copies")
+    return cold.unionByName(matched)

@@ -23,22 +23,37 @@ def with_hash_key(df: DataFrame, sk_column: str, *identity: str) -> DataFrame:
     return df.withColumn(sk_column, stable_key(df, *identity))
 
 
+def collapse_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
+    """One row per group of identical rows, with the group's size in ``copies``.
+    Counting is map-side combined, so a row repeated millions of times costs
+    one row per task before the shuffle."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+
+
+def expand_copies(counted: DataFrame, copies: str = "_copies", ordinal: str | None = None,
+                  chunk: int = COPY_CHUNK) -> DataFrame:
+    """Undo :func:`collapse_copies`: regenerate ``copies`` rows of each row,
+    numbered 0, 1, 2, ... in ``ordinal`` when given.  Large groups are cut into
+    chunks that are redistributed before expansion, keeping every task's
+    share bounded."""
+    cols = [c for c in counted.columns if c != copies]
+    chunks = counted.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(copies) - 1) / chunk).cast("bigint"))))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    lo = F.col("_chunk") * chunk
+    hi = F.least(F.col(copies), lo + chunk) - 1
+    expanded = spread.withColumn(ordinal or "_ordinal", F.explode(F.sequence(lo, hi)))
+    expanded = expanded.drop(copies, "_chunk")
+    return expanded if ordinal else expanded.drop("_ordinal")
+
+
 def with_copy_ordinal(df: DataFrame, ordinal: str, chunk: int = COPY_CHUNK) -> DataFrame:
     """Number equal rows 0, 1, 2, ... within each group of identical rows.
 
-    Equal rows are indistinguishable, so they are counted (map-side combined)
-    and regenerated with an ordinal.  Large groups are cut into chunks that
-    are redistributed before expansion, keeping every task's share bounded.
+    Equal rows are indistinguishable, so they are counted and regenerated
+    with an ordinal (see :func:`collapse_copies` and :func:`expand_copies`).
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = counted.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk).cast("bigint"))))
-    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
-    lo = F.col("_chunk") * chunk
-    hi = F.least(F.col("_copies"), lo + chunk) - 1
-    expanded = spread.withColumn(ordinal, F.explode(F.sequence(lo, hi)))
-    return expanded.drop("_copies", "_chunk")
+    return expand_copies(collapse_copies(df, "_copies"), "_copies", ordinal, chunk)
 
 
 def duplicate_key_count(df: DataFrame, sk_column: str) -> DataFrame:

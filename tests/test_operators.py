@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from innkeeper.operators.changes import assign_weighted, sample_keys
 from innkeeper.operators.facts import attach_version, with_row_ids
 from innkeeper.operators.intervals import coverage_by_day
+from innkeeper.operators.joins import split_hot_left_join
 from innkeeper.operators.quality import reject_counts, validate
 from innkeeper.operators.scd import OPEN_END
 from innkeeper.specs import HistorySpec, Lookup, ParentCheck, StageSpec
@@ -50,6 +51,26 @@ def test_lookup_takes_later_version_on_boundary(spark):
     assert closed.count() == 4
 
 
+def test_split_hot_join_equals_plain_join(spark):
+    # Made-up rows: "hot" holds most facts, many of them identical copies;
+    # the rest cover null keys, keys with no version and version boundaries.
+    rng = random.Random(11)
+    hours = [T + dt.timedelta(hours=h) for h in range(-2, 8)]
+    facts = [("hot", rng.choice(hours), rng.randint(0, 3)) for _ in range(300)]
+    facts += [("hot", hours[2], 0)] * 40 + [("cold", h, 1) for h in hours]
+    facts += [(None, hours[3], 2), (None, hours[3], 2), ("none", hours[4], 5)]
+    left = spark.createDataFrame(facts, "k string, at timestamp_ntz, n int")
+    versions = [("hot", 1, T, T + dt.timedelta(hours=2)), ("hot", 2, T + dt.timedelta(hours=2), OPEN_END),
+                ("cold", 3, T - dt.timedelta(hours=1), T + dt.timedelta(hours=3))]
+    right = spark.createDataFrame(versions, "rk string, sk long, vf timestamp_ntz, vt timestamp_ntz")
+    in_range = (F.col("vf") <= F.col("at")) & (F.col("at") < F.col("vt"))
+    plain = left.join(right, (F.col("k") == F.col("rk")) & in_range, "left")
+    split = split_hot_left_join(left, right, "k", "rk", in_range, hot_rows=50)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(split.select(*plain.columns).collect(), key=key) == sorted(plain.collect(), key=key)
+    assert split.count() == len(facts)
+
+
 def test_copies_get_distinct_stable_ids(spark):
     df = spark.createDataFrame([("a", 1)] * 5 + [("b", 1)] * 2, "k string, n int")
     ids = [r.rid for r in with_row_ids(df, "rid", ["k", "n"]).collect()]
