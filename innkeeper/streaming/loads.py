@@ -88,12 +88,9 @@ class StreamLoader:
     def batch(self, table: str, raw: str) -> Callable[[DataFrame, int], None]:
         def run(df: DataFrame, epoch: int) -> None:
             run_id = epoch_run_id(f"load-{table}", epoch)
-            commits = self.store.commits()
-            done = commits.where((commits.run_id == run_id) & (commits.table_name == table)).limit(1).count()
-            if done:
+            if self.store.committed(run_id, table):
                 return
-            staged = commits.where((commits.run_id == run_id) & (commits.table_name == stage_name(raw))).limit(1)
-            if staged.count() == 0:
+            if not self.store.committed(run_id, stage_name(raw)):
                 self._append_stage(raw, df, run_id)
             if self.progress:
                 self.progress(table, "staged")
