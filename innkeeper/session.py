@@ -46,14 +46,19 @@ def build_session(master: str | None = None, app_name: str = "innkeeper",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is made
-    under the system temporary directory and registered as the checkpoint
-    directory, so later calls in the same session share it.
+    When the session has none and runs in local mode (a local run or a
+    test), a fresh folder is made under the system temporary directory and
+    registered as the checkpoint directory, so later calls in the same
+    session share it.  On a cluster the setting is required: a folder local
+    to the driver machine is not visible to executors and does not survive
+    the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder the cluster can reach")
         root = tempfile.mkdtemp(prefix="innkeeper-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
