@@ -220,11 +220,11 @@ def daily_occupancy_by_category(w) -> DataFrame:
         F.col("covered").cast("bigint").alias("stays_in_house"))
 
 
-def _mean_daily_stays(w, attr: str) -> DataFrame:
+def _mean_daily_stays(w, *attrs: str) -> DataFrame:
     weights = _stay_booking(w, "checkin_date_id", "checkout_date_id")
-    days = _with_calendar_day(_occupancy(weights, w), w, attr)
-    g = days.groupBy(attr).agg(F.sum("covered").alias("s"), F.count(F.lit(1)).alias("d"))
-    return g.select(attr, exact_round_ratio(F.col("s"), F.col("d"), 2).alias("avg_stays"))
+    days = _with_calendar_day(_occupancy(weights, w), w, *attrs)
+    g = days.groupBy(*attrs).agg(F.sum("covered").alias("s"), F.count(F.lit(1)).alias("d"))
+    return g.select(*attrs, exact_round_ratio(F.col("s"), F.col("d"), 2).alias("avg_stays"))
 
 
 def avg_stays_by_season(w) -> DataFrame:
@@ -237,6 +237,13 @@ def avg_stays_by_month(w) -> DataFrame:
     return _mean_daily_stays(w, "month_name")
 
 
+def occupancy_by_month_and_year(w) -> DataFrame:
+    """Mean daily stays in house per calendar month of each year, over days
+    with at least one stay.  Unlike :func:`avg_stays_by_month`, a month is
+    kept apart by year, so seasonal trends across years stay visible."""
+    return _mean_daily_stays(w, "year", "month", "month_name")
+
+
 def revenue_prct_by_season(w) -> DataFrame:
     """Revenue per season and its share of all revenue."""
     total_amount = w.revenue_fact.agg(F.sum("amount")).scalar()

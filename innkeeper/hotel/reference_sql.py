@@ -222,6 +222,9 @@ MART_BODIES = {
     "avg_stays_by_month": f"""
         SELECT d.month_name, {_ratio('sum(s.n)', 'count(*)', 2)} AS avg_stays
         FROM stay_days s JOIN date_dim d ON d.date_id = s.date_id GROUP BY d.month_name""",
+    "occupancy_by_month_and_year": f"""
+        SELECT d.year, d.month, d.month_name, {_ratio('sum(s.n)', 'count(*)', 2)} AS avg_stays
+        FROM stay_days s JOIN date_dim d ON d.date_id = s.date_id GROUP BY d.year, d.month, d.month_name""",
     "revenue_prct_by_season": f"""
         SELECT d.season, sum(f.amount) AS revenue,
                {_ratio('sum(f.amount)', '(SELECT sum(amount) FROM revenue_fact)', 3, 100)} AS percentage_of_total_revenue

@@ -40,6 +40,7 @@ def test_months_without_both_sides_drop(w):
 def test_occupancy_means(w):
     assert rows(M.avg_stays_by_season(w)) == [("Spring", 1.0), ("Summer", 1.5)]
     assert rows(M.avg_stays_by_month(w)) == [("June     ", 1.5), ("May      ", 1.0)]
+    assert rows(M.occupancy_by_month_and_year(w)) == [(2024, 5, "May      ", 1.0), (2024, 6, "June     ", 1.5)]
     assert rows(M.avg_stays_weekend_and_non_weekend(w)) == [(3.0, 1.0)]
 
 
