@@ -40,7 +40,7 @@ class FactLoad:
 
 def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec, lookup: Lookup,
                    at: str, boundary: str = "half_open", broadcast_rows: int | None = LOOKUP_BROADCAST_ROWS,
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_rows: int | None = None) -> DataFrame:
     """Left-join ``fact`` to the version of ``history`` valid at ``fact[at]``.
 
     Adds ``hist_spec.sk_column`` (NULL when no version matches) and, when the
@@ -51,7 +51,8 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
     ``broadcast_rows`` bounds the history size that is broadcast; ``0`` says
     the history is known to be larger, ``None`` that the caller already
     placed it (broadcast) and it is joined as given.  A history joined by
-    shuffle has the facts of keys with more than ``hot_rows`` rows split.
+    shuffle has the facts of keys with more than ``hot_rows`` rows
+    (default :data:`HOT_KEY_ROWS`) split.
     """
     prefix = f"_{lookup.name}"
     versions = history.select(F.col(hist_spec.key).alias(f"{prefix}_k"),
@@ -68,7 +69,8 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
         placed = versions if small is None else F.broadcast(small)
         joined = fact.join(placed, (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & in_range, "left")
     else:
-        joined = split_hot_left_join(fact, versions, lookup.fact_key, f"{prefix}_k", in_range, hot_rows)
+        joined = split_hot_left_join(fact, versions, lookup.fact_key, f"{prefix}_k", in_range,
+                                     HOT_KEY_ROWS if hot_rows is None else hot_rows)
     if lookup.valid_from_as:
         joined = joined.withColumnRenamed(f"{prefix}_vf", lookup.valid_from_as)
     return joined.drop(f"{prefix}_k", f"{prefix}_vf", f"{prefix}_vt")

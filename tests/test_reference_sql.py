@@ -7,6 +7,8 @@ import duckdb
 import pytest
 
 from innkeeper.hotel import jobs, reports
+from innkeeper.hotel import warehouse as warehouse_module
+from innkeeper.operators import facts as facts_module
 from innkeeper.hotel.reference_sql import REFERENCE_SQL
 from innkeeper.hotel.specs import RAW_TABLES
 
@@ -40,3 +42,14 @@ def _rows(rows):
 def test_job_matches_reference(spark, duck, folder, name):
     job = getattr(jobs, name, None) or getattr(reports, name)
     assert _rows(job(spark, folder).collect()) == _rows(duck.sql(REFERENCE_SQL[name]).fetchall())
+
+
+@pytest.mark.parametrize("name", ["load_booking_fact", "load_stay_fact", "load_revenue_fact",
+                                  "load_maintenance_expense_fact"])
+def test_fact_loads_match_with_histories_joined_by_shuffle(spark, duck, folder, name, monkeypatch):
+    # Every history fails the broadcast check, and any key with over 40 fact
+    # rows (the house guest, most rooms) has its facts split over tasks.
+    monkeypatch.setattr(warehouse_module, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(facts_module, "LOOKUP_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(facts_module, "HOT_KEY_ROWS", 40)
+    assert _rows(getattr(jobs, name)(spark, folder).collect()) == _rows(duck.sql(REFERENCE_SQL[name]).fetchall())
