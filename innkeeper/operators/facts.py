@@ -40,7 +40,7 @@ class FactLoad:
 
 def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec, lookup: Lookup,
                    at: str, boundary: str = "half_open", broadcast_rows: int | None = LOOKUP_BROADCAST_ROWS,
-                   hot_rows: int | None = None) -> DataFrame:
+                   hot_rows: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """Left-join ``fact`` to the version of ``history`` valid at ``fact[at]``.
 
     Adds ``hist_spec.sk_column`` (NULL when no version matches) and, when the
@@ -52,7 +52,8 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
     the history is known to be larger, ``None`` that the caller already
     placed it (broadcast) and it is joined as given.  A history joined by
     shuffle has the facts of keys with more than ``hot_rows`` rows
-    (default :data:`HOT_KEY_ROWS`) split.
+    (default :data:`HOT_KEY_ROWS`) split; keys are counted on ``key_source``
+    when given (see :func:`split_hot_left_join`).
     """
     prefix = f"_{lookup.name}"
     versions = history.select(F.col(hist_spec.key).alias(f"{prefix}_k"),
@@ -70,7 +71,7 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
         joined = fact.join(placed, (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & in_range, "left")
     else:
         joined = split_hot_left_join(fact, versions, lookup.fact_key, f"{prefix}_k", in_range,
-                                     HOT_KEY_ROWS if hot_rows is None else hot_rows)
+                                     HOT_KEY_ROWS if hot_rows is None else hot_rows, key_source)
     if lookup.valid_from_as:
         joined = joined.withColumnRenamed(f"{prefix}_vf", lookup.valid_from_as)
     return joined.drop(f"{prefix}_k", f"{prefix}_vf", f"{prefix}_vt")
@@ -78,18 +79,21 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
 
 def resolve(fact: DataFrame, spec: FactSpec, histories: dict[str, DataFrame],
             hist_specs: dict[str, HistorySpec], boundary: str = "half_open",
-            checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset()) -> DataFrame:
+            checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset(),
+            key_source: DataFrame | None = None) -> DataFrame:
     """Apply every lookup of ``spec``; adds the surrogate keys and ``missing``,
     the comma-joined names of failed lookups (NULL when all succeed).
     Histories named in ``checked`` were already broadcast by the caller and
     are joined as given; those in ``large`` are known to be too big to
-    broadcast; the others are size-checked here."""
+    broadcast; the others are size-checked here.  ``key_source`` (default
+    ``fact``) is where hot lookup keys are counted: it must hold the fact's
+    rows per key, as the accepted rows do before row ids are added."""
     out = fact
     for lookup in spec.lookups:
         rows = (None if lookup.dimension in checked else 0 if lookup.dimension in large
                 else LOOKUP_BROADCAST_ROWS)
         out = attach_version(out, histories[lookup.dimension], hist_specs[lookup.dimension], lookup,
-                             spec.at, boundary, rows)
+                             spec.at, boundary, rows, key_source=fact if key_source is None else key_source)
     failed = [F.when(F.col(hist_specs[lk.dimension].sk_column).isNull(), F.lit(lk.name))
               for lk in spec.lookups]
     missing = F.concat_ws(",", *failed) if failed else F.lit("")
@@ -126,7 +130,8 @@ def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFra
     """
     base = (with_row_ids(accepted, spec.row_id, accepted.columns, ordinal_offsets) if spec.row_id
             else accepted)
-    resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary, checked, large)
+    resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary, checked, large,
+                       key_source=accepted)
     resolved = with_date_keys(resolved, spec.date_keys)
     ok = F.col(MISSING).isNull()
     loaded = resolved.where(ok)

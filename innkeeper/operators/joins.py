@@ -61,7 +61,8 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame
 
 
 def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        residual: Column | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                        residual: Column | None = None, hot_rows: int = HOT_KEY_ROWS,
+                        key_source: DataFrame | None = None) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key`` (and
     ``residual``), with the rows of hot left keys spread over several tasks.
 
@@ -71,11 +72,16 @@ def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     key's splits by its hash, the right rows of the key are copied to every
     split, and the copies are regenerated in bounded chunks after the join.
     Other keys join as usual.  Column names of the two sides must differ.
+
+    Keys are counted on ``key_source`` when given: a cheaper frame holding
+    ``left_key`` with the same number of rows per key as ``left`` (its
+    input before row-preserving steps), so counting does not recompute them.
     """
     cond = F.col(left_key) == F.col(right_key)
     if residual is not None:
         cond = cond & residual
-    hot, n = bounded(hot_keys(left, left_key, hot_rows), MAX_HOT_KEYS)
+    counted = left if key_source is None else key_source
+    hot, n = bounded(hot_keys(counted, left_key, hot_rows), MAX_HOT_KEYS)
     if hot is None or n == 0:
         if hot is not None:
             hot.unpersist()
