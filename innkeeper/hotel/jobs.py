@@ -111,6 +111,11 @@ def occupancy_by_month_and_year(spark: SparkSession, folder: str) -> DataFrame:
     return M.occupancy_by_month_and_year(warehouse(spark, folder))
 
 
+def occupancy_by_category_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily stays in house per (year, room category), from the raw extracts."""
+    return M.occupancy_by_category_and_year(warehouse(spark, folder))
+
+
 revenue_prct_by_season = _mart("revenue_prct_by_season")
 avg_stays_weekend_and_non_weekend = _mart("avg_stays_weekend_and_non_weekend")
 revenue_expenses_by_room_month = _mart("revenue_expenses_by_room_month")

@@ -244,6 +244,16 @@ def occupancy_by_month_and_year(w) -> DataFrame:
     return _mean_daily_stays(w, "year", "month", "month_name")
 
 
+def occupancy_by_category_and_year(w) -> DataFrame:
+    """Mean daily stays in house per room category name and year, over the
+    days on which that category had at least one stay: which category
+    carries occupancy from one year to the next."""
+    daily = daily_occupancy_by_category(w).withColumn("year", F.year("full_date"))
+    g = daily.groupBy("year", "category_name").agg(F.sum("stays_in_house").alias("s"),
+                                                   F.count(F.lit(1)).alias("d"))
+    return g.select("year", "category_name", exact_round_ratio(F.col("s"), F.col("d"), 2).alias("avg_stays"))
+
+
 def revenue_prct_by_season(w) -> DataFrame:
     """Revenue per season and its share of all revenue."""
     total_amount = w.revenue_fact.agg(F.sum("amount")).scalar()

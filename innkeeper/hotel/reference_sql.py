@@ -225,6 +225,13 @@ MART_BODIES = {
     "occupancy_by_month_and_year": f"""
         SELECT d.year, d.month, d.month_name, {_ratio('sum(s.n)', 'count(*)', 2)} AS avg_stays
         FROM stay_days s JOIN date_dim d ON d.date_id = s.date_id GROUP BY d.year, d.month, d.month_name""",
+    "occupancy_by_category_and_year": f"""
+        SELECT year, category_name, {_ratio('sum(n)', 'count(*)', 2)} AS avg_stays
+        FROM (SELECT d.date_id, d.year, c.category_name, count(*) AS n
+              FROM stay_booking sb JOIN room_category_dim c ON c.room_category_sk = sb.room_category_sk
+              JOIN date_dim d ON d.date_id BETWEEN sb.checkin_date_id AND sb.checkout_date_id
+              GROUP BY d.date_id, d.year, c.category_name)
+        GROUP BY year, category_name""",
     "revenue_prct_by_season": f"""
         SELECT d.season, sum(f.amount) AS revenue,
                {_ratio('sum(f.amount)', '(SELECT sum(amount) FROM revenue_fact)', 3, 100)} AS percentage_of_total_revenue

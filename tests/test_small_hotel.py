@@ -41,6 +41,10 @@ def test_occupancy_means(w):
     assert rows(M.avg_stays_by_season(w)) == [("Spring", 1.0), ("Summer", 1.5)]
     assert rows(M.avg_stays_by_month(w)) == [("June     ", 1.5), ("May      ", 1.0)]
     assert rows(M.occupancy_by_month_and_year(w)) == [(2024, 5, "May      ", 1.0), (2024, 6, "June     ", 1.5)]
+    # standard: b1 (May 31 - Jun 2) and b2 (Jun 1 - 2) give 1 + 2 + 2 stays over
+    # 3 days; suite: b3 (Jun 3 - 4) gives 1 + 1 over 2 days.
+    assert [(r[0], r[1], float(r[2])) for r in rows(M.occupancy_by_category_and_year(w))] == [
+        (2024, "standard", 1.67), (2024, "suite", 1.0)]
     assert rows(M.avg_stays_weekend_and_non_weekend(w)) == [(3.0, 1.0)]
 
 
