@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeeper.operators.keys import collapse_copies, expand_copies
+from innkeeper.session import checkpoint_root
 
 # Largest row count a dimension may have and still be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -76,6 +77,10 @@ def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     Keys are counted on ``key_source`` when given: a cheaper frame holding
     ``left_key`` with the same number of rows per key as ``left`` (its
     input before row-preserving steps), so counting does not recompute them.
+    When keys are split, both sides are first checkpointed to the session's
+    shared checkpoint folder: the hot and the other rows are then read from
+    one materialized copy instead of computing ``left``'s whole lineage once
+    per branch, and lost executors recompute nothing upstream of it.
     """
     cond = F.col(left_key) == F.col(right_key)
     if residual is not None:
@@ -86,6 +91,8 @@ def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
         if hot is not None:
             hot.unpersist()
         return left.join(right, cond, "left")
+    checkpoint_root(left.sparkSession)
+    left, right = left.checkpoint(), right.checkpoint()
     hot = F.broadcast(hot)
     cols = left.columns
     tagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left").drop("_hot_key")

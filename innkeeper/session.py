@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
 # adaptive execution for runtime re-planning, skew splitting and partition
-# coalescing, and no web UI.
+# coalescing, Spark's own clean-up of checkpoint files once no plan needs
+# them, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
