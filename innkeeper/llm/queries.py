@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from innkeeper.llm.bpe import encode_documents
 from innkeeper.llm.mixing import plan_mix
+from innkeeper.llm.ngram_join import similar_documents
 from innkeeper.llm.quality import judge_documents
+from innkeeper.llm.substrings import remove_repeated_passages
 from innkeeper.llm.templates import drop_recurring_lines
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -51,3 +53,13 @@ def drop_template_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return drop_recurring_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def group_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_documents(read(spark, folder, "documents"))
+
+
+def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occurred earlier."""
+    return remove_repeated_passages(read(spark, folder, "documents")).drop("kept")
