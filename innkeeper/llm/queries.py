@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from innkeeper.llm.bpe import encode_documents
 from innkeeper.llm.mixing import plan_mix
+from innkeeper.llm.neighbours import nearest_neighbours
 from innkeeper.llm.ngram_join import similar_documents
 from innkeeper.llm.quality import judge_documents
 from innkeeper.llm.substrings import remove_repeated_passages
 from innkeeper.llm.templates import drop_recurring_lines
+from innkeeper.llm.warc import archive_pages
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +65,15 @@ def group_similar(spark: SparkSession, folder: str) -> DataFrame:
 def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occurred earlier."""
     return remove_repeated_passages(read(spark, folder, "documents")).drop("kept")
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record gives it back."""
+    return archive_pages(read(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
