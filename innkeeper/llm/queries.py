@@ -18,6 +18,7 @@ from innkeeper.llm.ngram_join import similar_documents
 from innkeeper.llm.quality import judge_documents
 from innkeeper.llm.substrings import remove_repeated_passages
 from innkeeper.llm.templates import drop_recurring_lines
+from innkeeper.llm.toxicity import score_toxicity
 from innkeeper.llm.warc import archive_pages
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -77,3 +78,9 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its WARC record gives it back."""
     return archive_pages(read(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def score_toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), held_out)
