@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innkeeper.llm.bpe import encode_documents
 from innkeeper.llm.mixing import mix_sources
+from innkeeper.llm.ngram_join import keep_one_of_each
 from innkeeper.llm.quality import keep_good_documents
 from innkeeper.llm.queries import rank_file, read
 from innkeeper.llm.templates import drop_recurring_lines
@@ -29,6 +30,11 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return keep_one_of_each(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and sample documents so that sources reach their target weights."""
     return mix_sources(docs)
@@ -42,8 +48,9 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_quality),
     ("line dedup", drop_lines),
+    ("n-gram Jaccard join", drop_near_copies),
     ("mixing sources", mix),
-    ("token ids", encode),
+    ("byte-level BPE", encode),
 ]
 
 
