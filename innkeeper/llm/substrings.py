@@ -62,7 +62,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     occurred before, for texts that have any.  A smaller ``doc_id`` is earlier,
     as is an earlier place in the same document."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"),
                         F.col("text").cast("string").alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +88,12 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     hashes, at, anchor = hashes[on], at[on], anchor[on]
                 text = np.searchsorted(first, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[chunk.first + text], pa.int64()), pa.array(keys[chunk.first + text], pa.int64()),
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[chunk.first + text], pa.int64()), pa.array(keys[chunk.first + text], pa.int32()),
                      pa.array((at - first[text]).astype(np.int32)), pa.array(anchor.view(np.int64))],
                     names=["window", "doc_id", "text_key", "start", "anchor"])
 
     found = texts.where("doc_id is not null").mapInArrow(
-        candidates, "window long, doc_id long, text_key long, start int, anchor long")
+        candidates, "window long, doc_id long, text_key int, start int, anchor long")
     if not few:
         found = found.join(repeated, "anchor", "left_semi")
     found = found.drop("anchor")
@@ -118,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
     """
     checkpoint_root(docs.sparkSession)
     marks = repeated_windows(docs, length).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "starts")
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("_k"))
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.hash("text").alias("_k"))
     joined = (source.join(marks.hint("shuffle_hash"), (F.col("doc_id") == F.col("_doc")) & (F.col("_k") == F.col("_key")), "left")
               .select("doc_id", "text", "starts"))
 
