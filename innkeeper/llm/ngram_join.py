@@ -42,7 +42,8 @@ FAR = 14
 # N-grams outside a far pivot that index a document again.
 REST = 24
 # Documents that meet in a second index are compared with each other up to
-# this number, and with a pivot again beyond it.
+# this number, and with a pivot again beyond it; each further index allows
+# four times as many, so that few are needed.
 SMALL_GROUP = 32
 # Most documents whose ids are sent to every task; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -81,11 +82,13 @@ def _ngram_sets(docs: DataFrame, most: int | None) -> DataFrame:
 def _first_index(sets: DataFrame) -> DataFrame:
     """``key``, ``node``, ``score``: every set under each n-gram of its prefix,
     or under the n-gram and its successor where the n-gram is frequent.  The
-    score is high for sets made of frequent n-grams."""
+    score is high for sets made of frequent n-grams, and of those that are less
+    frequent: such a set is at the centre of its near copies."""
     frequent = (sets.select(F.explode("grams").alias("_frequent")).groupBy("_frequent").agg(F.count(F.lit(1)).alias("held"))
                 .where(F.col("held") > FREQUENT)).checkpoint()
     scores = (sets.select(F.col("node").alias("_node"), F.explode("grams").alias("gram"))
-              .join(frequent, F.col("gram") == F.col("_frequent")).groupBy("_node").agg(F.sum("held").alias("score")))
+              .join(frequent, F.col("gram") == F.col("_frequent")).groupBy("_node")
+              .agg((F.count(F.lit(1)) * (1 << 40) - F.least(F.sum("held"), F.lit((1 << 40) - 1))).alias("score")))
     following = F.transform("grams", lambda g, i: F.struct(g.alias("gram"), F.xxhash64(g, F.get("grams", i + 1)).alias("pair")))
     return (sets.join(scores, F.col("node") == F.col("_node"), "left")
             .select("node", F.coalesce("score", F.lit(0)).alias("score"), F.explode(following).alias("g"))
@@ -102,10 +105,10 @@ def _against_pivots(index: DataFrame, more_than: int) -> DataFrame:
             .groupBy("path", "node", "pivot").agg(F.first("score").alias("score")).withColumn("again", F.lit(True)))
 
 
-def _within_groups(index: DataFrame) -> DataFrame:
-    """The pairs of sets that meet in small groups, once each."""
+def _within_groups(index: DataFrame, most: int) -> DataFrame:
+    """The pairs of sets that meet in groups of up to ``most``, once each."""
     groups = (index.groupBy("key").agg(F.count(F.lit(1)).alias("held"))
-              .where(F.col("held").between(2, SMALL_GROUP)).select(F.col("key").alias("_key")))
+              .where(F.col("held").between(2, most)).select(F.col("key").alias("_key")))
     small = index.join(groups, F.col("key") == F.col("_key"), "left_semi").select("key", "node")
     other = small.select(F.col("key").alias("_key"), F.col("node").alias("pivot"))
     return (small.join(other, (F.col("key") == F.col("_key")) & (F.col("node") < F.col("pivot"))).select("node", "pivot").distinct()
@@ -126,6 +129,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = _against_pivots(_first_index(sets), 1).checkpoint()
     prefixes = sets.select("node", F.col("grams").alias("prefix"))
     links = whole = None
+    small = SMALL_GROUP
     while not pairs.isEmpty():
         shared = F.size(F.array_intersect("prefix", "pivot_prefix"))
         # Beyond the pivot's last n-gram in the prefix it is unknown what the pivot holds.
@@ -168,7 +172,8 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         index = (every.join(unsettled, (F.col("path") == F.col("_path")) & (F.col("pivot") == F.col("_pivot")), "left_semi")
                  .select(F.xxhash64("path", "pivot").alias("path"), "node", "score", F.explode("rest").alias("gram"))
                  .select("path", "node", "score", F.xxhash64("path", "gram").alias("key"))).checkpoint()
-        pairs = _against_pivots(index, SMALL_GROUP).unionByName(_within_groups(index)).checkpoint()
+        pairs = _against_pivots(index, small).unionByName(_within_groups(index, small)).checkpoint()
+        small *= 4
     return links if links is not None else docs.sparkSession.createDataFrame([], "a long, b long")
 
 
