@@ -139,7 +139,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
                 .join(prefixes.select(F.col("node").alias("pivot"), F.col("prefix").alias("pivot_prefix")), "pivot")
                 .select("path", "node", "pivot", "score", "again",
                         (shared > F.least(F.lit(FAR), F.floor(F.size("prefix") / 3))).alias("near"),
-                        F.slice(F.array_except(known, F.col("pivot_prefix")), 1, REST).alias("rest")).checkpoint())
+                        F.when(F.col("again"), F.slice(F.array_except(known, F.col("pivot_prefix")), 1, REST)).alias("rest")).checkpoint())
         near = seen.where("near").drop("rest", "near")
         needed = near.select("node").union(near.select("pivot")).distinct()
         if whole is not None:
@@ -158,8 +158,8 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
                         .withColumn("least", F.when(F.col("linked"), F.floor(F.col("weight") / 9) + 1).otherwise(
                             F.least(F.floor(F.col("weight") / 9) + 1, F.ceil((F.col("weight") - F.col("size")) / 5))))
                         .withColumn("rest", F.concat("added", F.transform("missing", lambda g: -g)))
-                        .withColumn("rest", F.slice("rest", F.lit(1), F.greatest(
-                            F.size("rest") - F.greatest(F.col("least"), F.lit(1)) + 1, F.lit(0)).cast("int")))
+                        .withColumn("rest", F.when(F.col("again"), F.slice("rest", F.lit(1), F.greatest(
+                            F.size("rest") - F.greatest(F.col("least"), F.lit(1)) + 1, F.lit(0)).cast("int"))))
                         .select("path", "node", "pivot", "score", "again", "linked", "rest").checkpoint())
             found = compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
             links = found if links is None else links.unionByName(found)
