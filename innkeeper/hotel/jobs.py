@@ -132,12 +132,8 @@ most_common_purpose_for_country = _mart("most_common_purpose_for_country")
 avg_stay_by_purpose = _mart("avg_stay_by_purpose")
 most_common_month_by_purpose = _mart("most_common_month_by_purpose")
 
-# Day on which ages are reported when no day is given.
-AGE_AS_OF = dt.date(2026, 1, 1)
-
-
-def age_distribution(spark: SparkSession, folder: str, as_of: dt.date = AGE_AS_OF) -> DataFrame:
-    """Current guest versions per completed year of age on ``as_of``."""
+def age_distribution(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Current guest versions per completed year of age on ``as_of`` (default today)."""
     return M.age_distribution(warehouse(spark, folder), as_of)
 
 

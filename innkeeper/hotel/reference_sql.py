@@ -284,8 +284,8 @@ MART_BODIES = {
         JOIN booking_fact b ON b.booking_id = s.booking_id JOIN guests_dim g ON g.guest_sk = b.guest_sk
         GROUP BY g.country_of_residence""",
     "age_distribution": """
-        SELECT CAST(year(DATE '2026-01-01') - year(date_of_birth)
-                    - CASE WHEN month(DATE '2026-01-01') * 100 + day(DATE '2026-01-01')
+        SELECT CAST(year(CURRENT_DATE) - year(date_of_birth)
+                    - CASE WHEN month(CURRENT_DATE) * 100 + day(CURRENT_DATE)
                                 < month(date_of_birth) * 100 + day(date_of_birth) THEN 1 ELSE 0 END AS INTEGER) AS age,
                count(*) AS number
         FROM guests_dim WHERE is_active GROUP BY 1""",

@@ -81,8 +81,10 @@ def split_requests(requests: DataFrame, key: str, start: str, length: str, at: s
                    end: str = "checkout_date", status_column: str = "status",
                    initial_status: str = "waiting") -> tuple[DataFrame, DataFrame]:
     """Split requests into a dimension row (initial status, length, stamped at
-    ``at``) and a fact row with the derived end date ``start + length``."""
-    dim = requests.select(key, F.lit(initial_status).alias(status_column), length, F.col(at).alias("last_update"))
+    ``at``) and a fact row with the derived end date ``start + length``.  A key
+    requested more than once has one dimension row, its latest request's."""
+    dim = (requests.groupBy(key).agg(F.max(F.struct(at, length)).alias("_r"))
+           .select(key, F.lit(initial_status).alias(status_column), f"_r.{length}", F.col(f"_r.{at}").alias("last_update")))
     fact = requests.withColumn(end, F.date_add(F.col(start), F.col(length))).drop(length)
     return dim, fact
 
