@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +22,11 @@ MAX_HOT_KEYS = 200_000
 
 
 def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame | None, int]:
-    """``(df cached, row count)`` when ``df`` provably has at most ``max_rows``
-    rows, else ``(None, max_rows + 1)``.  The check reads at most
-    ``max_rows + 1`` rows; a frame within the bound stays cached so the join
-    that follows does not recompute it."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return kept, n
-    kept.unpersist()
-    return None, n
+    """``(df, row count)`` when ``df`` provably has at most ``max_rows`` rows,
+    else ``(None, max_rows + 1)``.  Nothing is cached, so later reads of the
+    same folders see what was added to them."""
+    n = df.limit(max_rows + 1).count()
+    return (df if n <= max_rows else None), n
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -88,8 +82,6 @@ def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     counted = left if key_source is None else key_source
     hot, n = bounded(hot_keys(counted, left_key, hot_rows), MAX_HOT_KEYS)
     if hot is None or n == 0:
-        if hot is not None:
-            hot.unpersist()
         return left.join(right, cond, "left")
     checkpoint_root(left.sparkSession)
     left, right = left.checkpoint(), right.checkpoint()

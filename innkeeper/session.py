@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
 # adaptive execution for runtime re-planning, skew splitting and partition
@@ -73,3 +73,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a Parquet table in a new shared folder: computed once, and
+    safe from lost executors."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
