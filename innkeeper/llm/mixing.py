@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeeper.session import checkpoint_root
+from innkeeper.session import checkpoint_root, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 _FIRST = Window.unboundedPreceding, Window.currentRow
@@ -160,7 +160,7 @@ def plan_mix(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = (3, 1,
     empty table gives an empty plan.
     """
     checkpoint_root(docs.sparkSession)
-    sizes = _measured(docs.select("doc_id", "source", "text"), seed).drop("text").checkpoint()
+    sizes = written(_measured(docs.select("doc_id", "source", "text"), seed).drop("text"), "sizes")
     return _planned(sizes, sizes, seed, weights, share, most, block_words, shard_words).drop("_key")
 
 
@@ -176,7 +176,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = (3,
     made = {"size", "source_size", "target", "taken", "shards"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in made])
     checkpoint_root(docs.sparkSession)
-    sizes = _measured(docs.select("doc_id", "source", "text"), seed).drop("text").checkpoint()
+    sizes = written(_measured(docs.select("doc_id", "source", "text"), seed).drop("text"), "sizes")
     planned = _planned(_measured(docs, seed), sizes, seed, weights, share, most, block_words, shard_words)
     copies = planned.select("*", F.posexplode("shards").alias("_copy", "_shard"))
     words = F.least(F.col("size"), F.col("taken") - F.col("_copy") * F.col("size"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from innkeeper.llm.components import connected_components
 from innkeeper.llm.words import chunks, mix, span_hashes, windows
-from innkeeper.session import checkpoint_root
+from innkeeper.session import checkpoint_root, written
 
 NGRAM = 5
 PREFIX = 48
@@ -120,7 +120,7 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame
     ids = sets.join(nodes, "node", "left_semi").select(F.col("doc_id").alias("_wanted")).checkpoint()
     few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     wanted = docs.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("_wanted"), "left_semi")
-    return _ngram_sets(wanted, None).dropDuplicates(["node"]).select("node", F.col("grams").alias("whole")).checkpoint()
+    return written(_ngram_sets(wanted, None).select("node", F.col("grams").alias("whole")), "ngrams")
 
 
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows are linked like any copies; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    rows = _ngram_sets(docs, PREFIX).checkpoint()
+    rows = written(_ngram_sets(docs, PREFIX), "prefixes")
     sets = (rows.where("n > 0 and doc_id is not null").groupBy("node")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("grams").alias("grams"))).checkpoint()
     joined = connected_components(_links(docs, sets))

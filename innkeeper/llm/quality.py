@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeeper.llm.words import _SPACE, Chunk, chunks, span_hashes, windows, _BYTE_VALUES
-from innkeeper.session import checkpoint_root
+from innkeeper.session import written
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -107,8 +107,7 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
                     [*part.columns[:3], *(pa.array(m[k], pa.int64()) for k in MEASURES), pa.ListArray.from_arrays(ends, lines)],
                     names=["doc_id", "host", "text_key", *MEASURES, "lines"])
 
-    checkpoint_root(docs.sparkSession)
-    return source.mapInArrow(run, schema).checkpoint()
+    return written(source.mapInArrow(run, schema), "measures")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat_percent: int = 30,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeeper.session import checkpoint_root
+from innkeeper.session import written
 
 _GAPS = r"[\x20\x09-\x0D]+"
 _PARTS = 3
@@ -45,9 +45,8 @@ def recurring_lines(docs: DataFrame, min_texts: int = 10, depth: int = 3) -> Dat
     with that template.  Exact copies of a text count once.
     """
     lines = F.transform(F.transform(F.split("text", "\n"), _tokens), lambda x: _templates(x, depth))
-    checkpoint_root(docs.sparkSession)
-    parsed = (docs.where(F.col("text").isNotNull())
-              .select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))).checkpoint()
+    parsed = written(docs.where(F.col("text").isNotNull())
+              .select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines")), "lines")
     texts = parsed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
     counted = (texts.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("template"))
                .groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"))
