@@ -10,10 +10,12 @@ Why no link is lost: let D be what a set x lacks of the pivot p and I what it
 has beyond it.  x and p are similar exactly if 5|D| + 4|I| <= |p|, and x and y
 are exactly if 5(|Dx| + |Dy|) + 4(|Ix| + |Iy|) <= |p| + 9 (differences from p
 that x and y share).  So if x and y are similar, but x is not similar to p,
-they share differences: more than a ninth of 5|Dy| + 4|Iy|, and at least a
-fifth of 5|Dx| + 4|Ix| - |p|.  Such groups are indexed once more by prefixes
-of the differences, additions first, which hardly any two documents share.
-Large groups of near copies thus cost a few comparisons per document.
+they share differences.  Such groups are indexed once more by prefixes of the
+differences (``_differences``): by additions, which hardly any two documents
+share, and by what is missing only where two sets can be similar without a
+common addition, and by rare ones before those common in the group.  Sets that
+links connect already are not compared.  Large groups of near copies thus cost
+a few comparisons per document.
 
 Bounds: two similar sets share 8 of 9 n-grams.  That their first 48 in hash
 order hold no common neighbours has a probability under 1e-13, less than that
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeeper.llm.components import connected_components
@@ -41,6 +43,8 @@ FREQUENT = 32
 FAR = 14
 # N-grams outside a far pivot that index a document again.
 REST = 24
+# Index keys that a pivot shares with one that can stand for it.
+CLOSE = 8
 # Documents that meet in a second index are compared with each other up to
 # this number, and with a pivot again beyond it; each further index allows
 # four times as many, so that few are needed.
@@ -93,25 +97,88 @@ def _first_index(sets: DataFrame) -> DataFrame:
     return (sets.join(scores, F.col("node") == F.col("_node"), "left")
             .select("node", F.coalesce("score", F.lit(0)).alias("score"), F.explode(following).alias("g"))
             .join(frequent, F.col("g.gram") == F.col("_frequent"), "left")
-            .select(F.lit(0).cast("long").alias("path"), "node", "score",
+            .select(F.lit(0).cast("long").alias("path"), "node", "score", F.lit(0).alias("side"), F.col("node").alias("label"),
                     F.when(F.col("_frequent").isNull(), F.col("g.gram")).otherwise(F.col("g.pair")).alias("key")))
 
 
+def _open_groups(index: DataFrame) -> DataFrame:
+    """Size and pivot of every group that may hold a link between sets not yet
+    connected.  ``label`` tells connected sets; two sets of one ``side`` need no
+    comparison unless it is 0."""
+    span = [f(c).alias(f"{name}_{c}") for c in ("side", "label") for name, f in (("least", F.min), ("most", F.max))]
+    return (index.groupBy("key").agg(F.max(F.struct("score", "node")).alias("p"), F.count(F.lit(1)).alias("held"), *span)
+            .where("least_label != most_label and (least_side = 0 or least_side != most_side)")
+            .select(F.col("key").alias("_key"), F.col("p.node").alias("pivot"), F.col("p.score").alias("pivot_score"), "held"))
+
+
+def _keys(grams: Column | str, number: Column | int, side: Column | int, kind: int = 0) -> Column:
+    """The first ``number`` n-grams as index keys."""
+    first = F.slice(grams, F.lit(1), F.greatest(F.lit(number), F.lit(0)).cast("int"))
+    return F.transform(first, lambda g: F.struct(g.alias("gram"), F.lit(kind).alias("kind"), F.lit(side).cast("int").alias("side")))
+
+
+def _differences() -> Column:
+    """Index keys of a set x compared with a pivot p, from what it has beyond p
+    (``added``), lacks of it (``missing``), their ``weight`` 5|D| + 4|I|,
+    ``size`` |p| and ``linked``.
+
+    A set y of the same pivot that is similar to x, where not both are linked
+    to p, shares at least (|D| + 4|I| - |p|) / 5 additions with x.  If it shares
+    none, it shares over weight / 9 of what is missing with an unlinked y, and
+    at least (weight - |p|) / 4 if x is unlinked.  The first n-gram that x and y
+    share is then among as many as leave one less than that behind it.
+    """
+    i, d, w, p, linked = F.size("added"), F.size("missing"), F.col("weight"), F.col("size"), F.col("linked")
+    ninth = F.floor(w / 9) + 1
+    both = F.when(linked, ninth).otherwise(F.least(ninth, F.ceil((w - p) / 5)))
+    beyond = F.greatest(F.ceil((w - p) / 4), F.lit(1))
+    added = _keys("added", F.least(i - F.greatest(F.ceil((d + 4 * i - p) / 5), F.lit(1)), i + d - both) + 1, 0)
+    # Kind 1: both unlinked; kind 2: one of the two is linked.
+    unlinked = _keys("missing", F.when(linked, 0).otherwise(d - F.greatest(ninth, beyond) + 1), 0, 1)
+    mixed = _keys("missing", d - F.when(linked, ninth).otherwise(beyond) + 1, F.when(linked, 2).otherwise(1), 2)
+    return F.when(d + 4 * i > p, added).otherwise(F.concat(added, unlinked, mixed))
+
+
+def _rare_first(compared: DataFrame) -> DataFrame:
+    """Put differences that over an eighth of a pivot's sets have behind the others."""
+    group = ["path", "pivot"]
+    members = compared.where("again").groupBy(*group).agg(F.count(F.lit(1)).alias("members")).where("members > 8")
+    common = (compared.where("again").select(*group, F.explode(F.concat("added", F.transform("missing", lambda g: -g))).alias("g"))
+              .groupBy(*group, "g").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+              .join(members, group).where("8 * held > members").groupBy(*group).agg(F.sort_array(F.collect_list("g")).alias("common")))
+    out = compared.join(common, group, "left")
+    for name, seen in (("added", F.col("common")), ("missing", F.transform("common", lambda g: -g))):
+        out = out.withColumn(name, F.when(F.col("common").isNull(), F.col(name)).otherwise(
+            F.concat(F.array_except(name, seen), F.array_intersect(name, seen))))
+    return out
+
+
 def _against_pivots(index: DataFrame, more_than: int) -> DataFrame:
-    """Each set in a group of ``more_than`` sets with the group's pivot, once per path."""
-    pivots = (index.groupBy("key").agg(F.max(F.struct("score", "node")).alias("p"), F.count(F.lit(1)).alias("held"))
-              .where(F.col("held") > more_than).select(F.col("key").alias("_key"), F.col("p.node").alias("pivot")))
-    return (index.join(pivots, F.col("key") == F.col("_key")).where("node != pivot")
+    """Each set in a group of over ``more_than`` sets with the group's pivot, once per path.
+
+    Groups of near copies that lack the best pivot's n-gram have other pivots;
+    where such a pivot shares ``CLOSE`` keys with a better one, that one stands
+    for it, so that a set has few pivots.  Any set may serve as pivot.
+    """
+    pivots = _open_groups(index).where(F.col("held") > more_than)
+    pairs = (index.join(pivots, F.col("key") == F.col("_key")).groupBy("path", "node", "pivot")
+             .agg(F.first("score").alias("score"), F.first("pivot_score").alias("pivot_score"), F.count(F.lit(1)).alias("shared"))).checkpoint()
+    better = (pairs.where(F.col("node") != F.col("pivot")).where(F.col("shared") >= CLOSE).groupBy("path", "node")
+              .agg(F.max(F.struct("pivot_score", "pivot")).alias("p")).select("path", F.col("node").alias("pivot"), F.col("p.pivot").alias("better")))
+    for _ in range(2):
+        beyond = better.select("path", F.col("pivot").alias("better"), F.col("better").alias("best"))
+        better = better.join(beyond, ["path", "better"], "left").select("path", "pivot", F.coalesce("best", "better").alias("better"))
+    return (pairs.join(better, ["path", "pivot"], "left").withColumn("pivot", F.coalesce("better", "pivot")).where("node != pivot")
             .groupBy("path", "node", "pivot").agg(F.first("score").alias("score")).withColumn("again", F.lit(True)))
 
 
 def _within_groups(index: DataFrame, most: int) -> DataFrame:
     """The pairs of sets that meet in groups of up to ``most``, once each."""
-    groups = (index.groupBy("key").agg(F.count(F.lit(1)).alias("held"))
-              .where(F.col("held").between(2, most)).select(F.col("key").alias("_key")))
-    small = index.join(groups, F.col("key") == F.col("_key"), "left_semi").select("key", "node")
-    other = small.select(F.col("key").alias("_key"), F.col("node").alias("pivot"))
-    return (small.join(other, (F.col("key") == F.col("_key")) & (F.col("node") < F.col("pivot"))).select("node", "pivot").distinct()
+    groups = _open_groups(index).where(F.col("held") <= most)
+    small = index.join(groups, F.col("key") == F.col("_key"), "left_semi").select("key", "node", "side", "label")
+    other = small.select(F.col("key").alias("_key"), F.col("node").alias("pivot"), F.col("side").alias("_side"), F.col("label").alias("_label"))
+    return (small.join(other, (F.col("key") == F.col("_key")) & (F.col("node") < F.col("pivot")))
+            .where("label != _label and (side = 0 or side != _side)").select("node", "pivot").distinct()
             .select(F.lit(0).cast("long").alias("path"), "node", "pivot", F.lit(0).cast("long").alias("score"), F.lit(False).alias("again")))
 
 
@@ -123,12 +190,12 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame
     return written(_ngram_sets(wanted, None).select("node", F.col("grams").alias("whole")), "ngrams")
 
 
-def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different sets whose similarity is 0.8 or more: enough of them
-    to connect all sets that links connect."""
+def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``label``, the same for all sets that links of a similarity
+    of 0.8 or more connect, for every set that has a link."""
     pairs = _against_pivots(_first_index(sets), 1).checkpoint()
     prefixes = sets.select("node", F.col("grams").alias("prefix"))
-    links = whole = None
+    links = whole = labels = None
     small = SMALL_GROUP
     while not pairs.isEmpty():
         shared = F.size(F.array_intersect("prefix", "pivot_prefix"))
@@ -139,7 +206,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
                 .join(prefixes.select(F.col("node").alias("pivot"), F.col("prefix").alias("pivot_prefix")), "pivot")
                 .select("path", "node", "pivot", "score", "again",
                         (shared > F.least(F.lit(FAR), F.floor(F.size("prefix") / 3))).alias("near"),
-                        F.when(F.col("again"), F.slice(F.array_except(known, F.col("pivot_prefix")), 1, REST)).alias("rest")).checkpoint())
+                        F.when(F.col("again"), _keys(F.array_except(known, F.col("pivot_prefix")), REST, 0)).alias("rest")).checkpoint())
         near = seen.where("near").drop("rest", "near")
         needed = near.select("node").union(near.select("pivot")).distinct()
         if whole is not None:
@@ -155,26 +222,25 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
                                 added.alias("added"), missing.alias("missing"))
                         .withColumn("weight", 5 * F.size("missing") + 4 * F.size("added"))
                         .withColumn("linked", F.col("weight") <= F.col("size"))
-                        .withColumn("least", F.when(F.col("linked"), F.floor(F.col("weight") / 9) + 1).otherwise(
-                            F.least(F.floor(F.col("weight") / 9) + 1, F.ceil((F.col("weight") - F.col("size")) / 5))))
-                        .withColumn("rest", F.concat("added", F.transform("missing", lambda g: -g)))
-                        .withColumn("rest", F.when(F.col("again"), F.slice("rest", F.lit(1), F.greatest(
-                            F.size("rest") - F.greatest(F.col("least"), F.lit(1)) + 1, F.lit(0)).cast("int"))))
-                        .select("path", "node", "pivot", "score", "again", "linked", "rest").checkpoint())
+                        .withColumns({c: F.when(F.col("again"), F.col(c)) for c in ("added", "missing")}).checkpoint())
             found = compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
             links = found if links is None else links.unionByName(found)
-            every = compared.unionByName(seen.where("not near").drop("near").withColumn("linked", F.lit(False)))
+            labels = connected_components(links).select("node", F.col("component").alias("label")).checkpoint()
+            keyed = _rare_first(compared.where("again")).withColumn("rest", _differences())
+            every = keyed.select("path", "node", "pivot", "score", "again", "linked", "rest").unionByName(seen.where("not near").drop("near").withColumn("linked", F.lit(False)))
         else:
             every = seen.drop("near").withColumn("linked", F.lit(False))
         every = every.where("again")
+        every = (every.withColumn("label", F.col("node")) if labels is None else
+                 every.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))).checkpoint()
         unsettled = (every.groupBy("path", "pivot").agg(F.count(F.lit(1)).alias("members"), F.min("linked").alias("all_linked"))
                      .where("members > 1 and not all_linked").select(F.col("path").alias("_path"), F.col("pivot").alias("_pivot")))
         index = (every.join(unsettled, (F.col("path") == F.col("_path")) & (F.col("pivot") == F.col("_pivot")), "left_semi")
-                 .select(F.xxhash64("path", "pivot").alias("path"), "node", "score", F.explode("rest").alias("gram"))
-                 .select("path", "node", "score", F.xxhash64("path", "gram").alias("key"))).checkpoint()
+                 .select(F.xxhash64("path", "pivot").alias("path"), "node", "score", "label", F.explode("rest").alias("g"))
+                 .select("path", "node", "score", "label", "g.side", F.xxhash64("path", "g.gram", "g.kind").alias("key"))).checkpoint()
         pairs = _against_pivots(index, small).unionByName(_within_groups(index, small)).checkpoint()
         small *= 4
-    return links if links is not None else docs.sparkSession.createDataFrame([], "a long, b long")
+    return labels if labels is not None else docs.sparkSession.createDataFrame([], "node long, label long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -193,10 +259,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = written(_ngram_sets(docs, PREFIX), "prefixes")
     sets = (rows.where("n > 0 and doc_id is not null").groupBy("node")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("grams").alias("grams"))).checkpoint()
-    joined = connected_components(_links(docs, sets))
-    members = sets.select("node", "doc_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = members.join(least, "component").select(F.col("node").alias("_node"), "component_id")
+    members = (sets.select("node", "doc_id").join(_connected(docs, sets), "node", "left")
+               .withColumn("label", F.coalesce("label", "node")))
+    least = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    labels = members.join(least, "label").select(F.col("node").alias("_node"), "component_id")
     return (rows.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
             .join(labels, F.col("node") == F.col("_node"), "left")
             .select("doc_id", "n_shingles",
