@@ -117,7 +117,7 @@ def _keys(grams: Column | str, number: Column | int, side: Column | int, kind: i
     return F.transform(first, lambda g: F.struct(g.alias("gram"), F.lit(kind).alias("kind"), F.lit(side).cast("int").alias("side")))
 
 
-def _differences() -> Column:
+def _differences(kind: int) -> Column:
     """Index keys of a set x compared with a pivot p, from what it has beyond p
     (``added``), lacks of it (``missing``), their ``weight`` 5|D| + 4|I|,
     ``size`` |p| and ``linked``.
@@ -132,25 +132,45 @@ def _differences() -> Column:
     ninth = F.floor(w / 9) + 1
     both = F.when(linked, ninth).otherwise(F.least(ninth, F.ceil((w - p) / 5)))
     beyond = F.greatest(F.ceil((w - p) / 4), F.lit(1))
-    added = _keys("added", F.least(i - F.greatest(F.ceil((d + 4 * i - p) / 5), F.lit(1)), i + d - both) + 1, 0)
-    # Kind 1: both unlinked; kind 2: one of the two is linked.
-    unlinked = _keys("missing", F.when(linked, 0).otherwise(d - F.greatest(ninth, beyond) + 1), 0, 1)
-    mixed = _keys("missing", d - F.when(linked, ninth).otherwise(beyond) + 1, F.when(linked, 2).otherwise(1), 2)
+    added = _keys("added", F.least(i - F.greatest(F.ceil((d + 4 * i - p) / 5), F.lit(1)), i + d - both) + 1, 0, kind)
+    # The next kind: both unlinked; the one after: one of the two is linked.
+    unlinked = _keys("missing", F.when(linked, 0).otherwise(d - F.greatest(ninth, beyond) + 1), 0, kind + 1)
+    mixed = _keys("missing", d - F.when(linked, ninth).otherwise(beyond) + 1, F.when(linked, 2).otherwise(1), kind + 2)
     return F.when(d + 4 * i > p, added).otherwise(F.concat(added, unlinked, mixed))
 
 
-def _rare_first(compared: DataFrame) -> DataFrame:
-    """Put differences that over an eighth of a pivot's sets have behind the others."""
+def _indexed_differences(compared: DataFrame) -> DataFrame:
+    """``compared`` with ``rest``, the keys that index each set again.
+
+    Differences from the pivot that most of its sets have are made part of a
+    better reference, which no set need equal: what differs from that is rare.
+    It serves for pairs of which one set or both are not similar to it; pairs of
+    sets that are both similar to it are found by differences from the pivot.
+    Differences that over an eighth of the sets have go behind the others.
+    """
     group = ["path", "pivot"]
-    members = compared.where("again").groupBy(*group).agg(F.count(F.lit(1)).alias("members")).where("members > 8")
-    common = (compared.where("again").select(*group, F.explode(F.concat("added", F.transform("missing", lambda g: -g))).alias("g"))
+    members = compared.groupBy(*group).agg(F.count(F.lit(1)).alias("members")).where("members > 8")
+    common = (compared.select(*group, F.explode(F.concat("added", F.transform("missing", lambda g: -g))).alias("g"))
               .groupBy(*group, "g").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-              .join(members, group).where("8 * held > members").groupBy(*group).agg(F.sort_array(F.collect_list("g")).alias("common")))
-    out = compared.join(common, group, "left")
-    for name, seen in (("added", F.col("common")), ("missing", F.transform("common", lambda g: -g))):
-        out = out.withColumn(name, F.when(F.col("common").isNull(), F.col(name)).otherwise(
-            F.concat(F.array_except(name, seen), F.array_intersect(name, seen))))
-    return out
+              .join(members, group).where("8 * held > members").groupBy(*group)
+              .agg(F.sort_array(F.collect_list("g")).alias("common"),
+                   F.sort_array(F.collect_list(F.when(F.expr("2 * held > members"), F.col("g")))).alias("usual")))
+    none = F.array().cast("array<bigint>")
+    out = compared.join(common, group, "left").withColumns({c: F.coalesce(c, none) for c in ("common", "usual")})
+    seen = F.transform("common", lambda g: F.abs(g))
+    gained, lost = F.filter("usual", lambda g: g > 0), F.transform(F.filter("usual", lambda g: g < 0), lambda g: -g)
+
+    def ordered(grams: Column) -> Column:
+        return F.concat(F.array_sort(F.array_except(grams, seen)), F.array_sort(F.array_intersect(grams, seen)))
+
+    from_pivot = out.withColumns({c: ordered(F.col(c)) for c in ("added", "missing")}).withColumn("by_pivot", _differences(0))
+    better = from_pivot.withColumns({
+        "added": ordered(F.concat(F.array_except("added", gained), F.array_except(lost, F.col("missing")))),
+        "missing": ordered(F.concat(F.array_except("missing", lost), F.array_except(gained, F.col("added")))),
+        "size": F.col("size") + F.size(gained) - F.size(lost), "really_linked": F.col("linked")})
+    better = better.withColumn("weight", 5 * F.size("missing") + 4 * F.size("added")).withColumn("linked", F.col("weight") <= F.col("size"))
+    return (better.withColumn("rest", F.when(F.col("linked") & (F.size("usual") > 0), F.concat("by_pivot", _differences(3))).otherwise(_differences(3)))
+            .withColumn("linked", F.col("really_linked")))
 
 
 def _against_pivots(index: DataFrame, more_than: int) -> DataFrame:
@@ -226,7 +246,7 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
             found = compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
             links = found if links is None else links.unionByName(found)
             labels = connected_components(links).select("node", F.col("component").alias("label")).checkpoint()
-            keyed = _rare_first(compared.where("again")).withColumn("rest", _differences())
+            keyed = _indexed_differences(compared.where("again"))
             every = keyed.select("path", "node", "pivot", "score", "again", "linked", "rest").unionByName(seen.where("not near").drop("near").withColumn("linked", F.lit(False)))
         else:
             every = seen.drop("near").withColumn("linked", F.lit(False))
