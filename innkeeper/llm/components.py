@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeeper.session import checkpoint_root
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints that no DataFrame needs
+    any more.  Its cleaner acts when the JVM collects garbage, which a job of
+    many small steps hardly causes: loops call this once a pass."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every linked node.
 

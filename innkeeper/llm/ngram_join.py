@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeeper.llm.components import connected_components
+from innkeeper.llm.components import connected_components, release_unused
 from innkeeper.llm.words import chunks, mix, span_hashes, windows
 from innkeeper.session import checkpoint_root, written
 
@@ -215,6 +215,7 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
     of 0.8 or more connect, for every set that has a link."""
     pairs = _against_pivots(_first_index(sets), 1).checkpoint()
     prefixes = sets.select("node", F.col("grams").alias("prefix"))
+    release_unused(docs.sparkSession)
     links = whole = labels = None
     small = SMALL_GROUP
     while not pairs.isEmpty():
@@ -246,6 +247,7 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
             found = compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
             links = found if links is None else links.unionByName(found)
             labels = connected_components(links).select("node", F.col("component").alias("label")).checkpoint()
+            links = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
             keyed = _indexed_differences(compared.where("again"))
             every = keyed.select("path", "node", "pivot", "score", "again", "linked", "rest").unionByName(seen.where("not near").drop("near").withColumn("linked", F.lit(False)))
         else:
@@ -253,6 +255,9 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
         every = every.where("again")
         every = (every.withColumn("label", F.col("node")) if labels is None else
                  every.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))).checkpoint()
+        del pairs, seen, near, needed
+        compared = found = keyed = more = None
+        release_unused(docs.sparkSession)
         unsettled = (every.groupBy("path", "pivot").agg(F.count(F.lit(1)).alias("members"), F.min("linked").alias("all_linked"))
                      .where("members > 1 and not all_linked").select(F.col("path").alias("_path"), F.col("pivot").alias("_pivot")))
         index = (every.join(unsettled, (F.col("path") == F.col("_path")) & (F.col("pivot") == F.col("_pivot")), "left_semi")
@@ -260,6 +265,7 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
                  .select("path", "node", "score", "label", "g.side", F.xxhash64("path", "g.gram", "g.kind").alias("key"))).checkpoint()
         pairs = _against_pivots(index, small).unionByName(_within_groups(index, small)).checkpoint()
         small *= 4
+        del every, unsettled, index
     return labels if labels is not None else docs.sparkSession.createDataFrame([], "node long, label long")
 
 
