@@ -15,11 +15,6 @@ BROADCAST_MAX_ROWS = 2_000_000
 # several tasks, one split per this many rows.
 HOT_KEY_ROWS = 1_000_000
 
-# Most hot keys one join splits.  Keys are counted exactly, so there are at
-# most rows / HOT_KEY_ROWS of them; beyond this bound the join falls back to
-# adaptive skew splitting.
-MAX_HOT_KEYS = 200_000
-
 
 def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame | None, int]:
     """``(df, row count)`` when ``df`` provably has at most ``max_rows`` rows,
@@ -80,12 +75,12 @@ def split_hot_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     if residual is not None:
         cond = cond & residual
     counted = left if key_source is None else key_source
-    hot, n = bounded(hot_keys(counted, left_key, hot_rows), MAX_HOT_KEYS)
-    if hot is None or n == 0:
-        return left.join(right, cond, "left")
     checkpoint_root(left.sparkSession)
+    hot = hot_keys(counted, left_key, hot_rows).checkpoint()
+    if hot.isEmpty():
+        return left.join(right, cond, "left")
     left, right = left.checkpoint(), right.checkpoint()
-    hot = F.broadcast(hot)
+    hot = checked_broadcast(hot)
     cols = left.columns
     tagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left").drop("_hot_key")
     cold = tagged.where(F.col("_splits").isNull()).drop("_splits").join(right, cond, "left")
