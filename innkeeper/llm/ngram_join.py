@@ -41,7 +41,9 @@ PREFIX = 48
 FREQUENT = 32
 # Sets that share no more of their first 48 n-grams than this are not similar.
 FAR = 14
-# N-grams outside a far pivot that index a document again.
+# N-grams outside a far pivot's prefix that index a document again.  Those beyond
+# the prefix's last one count too, although the pivot may hold them: the pivot may
+# be a long document that quotes all of this one.
 REST = 24
 # Index keys that a pivot shares with one that can stand for it.
 CLOSE = 8
@@ -220,14 +222,11 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
     small = SMALL_GROUP
     while not pairs.isEmpty():
         shared = F.size(F.array_intersect("prefix", "pivot_prefix"))
-        # Beyond the pivot's last n-gram in the prefix it is unknown what the pivot holds.
-        known = F.when(F.size("pivot_prefix") < PREFIX, F.col("prefix")).otherwise(
-            F.filter("prefix", lambda g: g <= F.element_at("pivot_prefix", -1)))
         seen = (pairs.join(prefixes, "node")
                 .join(prefixes.select(F.col("node").alias("pivot"), F.col("prefix").alias("pivot_prefix")), "pivot")
                 .select("path", "node", "pivot", "score", "again",
                         (shared > F.least(F.lit(FAR), F.floor(F.size("prefix") / 3))).alias("near"),
-                        F.when(F.col("again"), _keys(F.array_except(known, F.col("pivot_prefix")), REST, 0)).alias("rest")).checkpoint())
+                        F.when(F.col("again"), _keys(F.array_except("prefix", "pivot_prefix"), REST, 0)).alias("rest")).checkpoint())
         near = seen.where("near").drop("rest", "near")
         needed = near.select("node").union(near.select("pivot")).distinct()
         if whole is not None:
