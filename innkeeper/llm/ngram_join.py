@@ -13,7 +13,9 @@ that x and y share).  So if x and y are similar, but x is not similar to p,
 they share differences.  Such groups are indexed once more by prefixes of the
 differences (``_differences``): by additions, which hardly any two documents
 share, and by what is missing only where two sets can be similar without a
-common addition, and by rare ones before those common in the group.  Sets that
+common addition, and by rare ones before those common in the group.  Sets far
+from p, whose differences are not computed, are indexed by the first n-grams
+that p's prefix lacks; so are the others, but only to meet those.  Sets that
 links connect already are not compared.  Large groups of near copies thus cost
 a few comparisons per document.
 
@@ -222,12 +224,13 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
     small = SMALL_GROUP
     while not pairs.isEmpty():
         shared = F.size(F.array_intersect("prefix", "pivot_prefix"))
+        near = shared > F.least(F.lit(FAR), F.floor(F.size("prefix") / 3))
         seen = (pairs.join(prefixes, "node")
                 .join(prefixes.select(F.col("node").alias("pivot"), F.col("prefix").alias("pivot_prefix")), "pivot")
                 .select("path", "node", "pivot", "score", "again",
-                        (shared > F.least(F.lit(FAR), F.floor(F.size("prefix") / 3))).alias("near"),
-                        F.when(F.col("again"), _keys(F.array_except("prefix", "pivot_prefix"), REST, 0)).alias("rest")).checkpoint())
-        near = seen.where("near").drop("rest", "near")
+                        near.alias("near"), F.when(F.col("again"), _keys(F.array_except("prefix", "pivot_prefix"), REST,
+                                                                         F.when(near, 1).otherwise(0), 6)).alias("apart")).checkpoint())
+        near = seen.where("near").drop("near")
         needed = near.select("node").union(near.select("pivot")).distinct()
         if whole is not None:
             needed = needed.join(whole.select("node"), "node", "left_anti")
@@ -238,7 +241,7 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
             added, missing = F.array_except("whole", "pivot_whole"), F.array_except("pivot_whole", "whole")
             compared = (near.join(whole, "node")
                         .join(whole.select(F.col("node").alias("pivot"), F.col("whole").alias("pivot_whole")), "pivot")
-                        .select("path", "node", "pivot", "score", "again", F.size("pivot_whole").alias("size"),
+                        .select("path", "node", "pivot", "score", "again", "apart", F.size("pivot_whole").alias("size"),
                                 added.alias("added"), missing.alias("missing"))
                         .withColumn("weight", 5 * F.size("missing") + 4 * F.size("added"))
                         .withColumn("linked", F.col("weight") <= F.col("size"))
@@ -248,14 +251,16 @@ def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
             labels = connected_components(links).select("node", F.col("component").alias("label")).checkpoint()
             links = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
             keyed = _indexed_differences(compared.where("again"))
-            every = keyed.select("path", "node", "pivot", "score", "again", "linked", "rest").unionByName(seen.where("not near").drop("near").withColumn("linked", F.lit(False)))
+            far = seen.where("not near").withColumnRenamed("apart", "rest")
+            every = (keyed.select("path", "node", "pivot", "score", "again", "linked", F.concat("rest", "apart").alias("rest"))
+                     .unionByName(far.drop("near").withColumn("linked", F.lit(False))))
         else:
-            every = seen.drop("near").withColumn("linked", F.lit(False))
+            every = seen.drop("near").withColumnRenamed("apart", "rest").withColumn("linked", F.lit(False))
         every = every.where("again")
         every = (every.withColumn("label", F.col("node")) if labels is None else
                  every.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))).checkpoint()
         del pairs, seen, near, needed
-        compared = found = keyed = more = None
+        compared = found = keyed = more = far = None
         release_unused(docs.sparkSession)
         unsettled = (every.groupBy("path", "pivot").agg(F.count(F.lit(1)).alias("members"), F.min("linked").alias("all_linked"))
                      .where("members > 1 and not all_linked").select(F.col("path").alias("_path"), F.col("pivot").alias("_pivot")))

@@ -28,6 +28,17 @@ def quoted_in_longer_documents() -> list[list[str]]:
     return texts
 
 
+def with_a_shared_passage() -> list[list[str]]:
+    """Pairs of near copies of which about 30% is a passage that others hold too."""
+    rng, texts = random.Random(12), []
+    for _ in range(150):
+        passage = made_up_words(rng, 80)
+        base = passage + made_up_words(rng, 170)
+        texts += [near_copy(rng, base, 2) for _ in range(2)]
+        texts += [passage + made_up_words(rng, 170) for _ in range(10)]
+    return texts
+
+
 def least_of_group(texts: list[list[str]]) -> dict[int, int]:
     sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
     holders = {}
@@ -42,7 +53,7 @@ def least_of_group(texts: list[list[str]]) -> dict[int, int]:
     return dict(enumerate(group))
 
 
-@pytest.mark.parametrize("make", [quoted_in_longer_documents])
+@pytest.mark.parametrize("make", [quoted_in_longer_documents, with_a_shared_passage])
 def test_near_copies_meet_whatever_others_share_with_them(spark, make):
     texts = make()
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
