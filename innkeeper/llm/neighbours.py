@@ -65,7 +65,7 @@ class ProjectedTree:
         self.upper = np.array([low[x].max(axis=0) for x in leaves])
 
     def search(self, query: np.ndarray, own: int, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the ``k`` nearest vectors found, without ``own``."""
+        """Ids and cosines of the ``k`` nearest vectors found, without ``own``; each id once."""
         norm = np.linalg.norm(query)
         at = (query / norm) @ self.projection
         gap = np.maximum(np.maximum(self.lower - at, at - self.upper), 0)
@@ -81,7 +81,8 @@ class ProjectedTree:
             rows = rows[self.ids[rows] != own]
             ids = np.concatenate([ids, self.ids[rows]])
             scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors[rows], query) / (self.norms[rows] * norm)])
-            best = np.lexsort((ids, -scores))[:k]
+            best = np.lexsort((ids, -scores))
+            best = best[np.sort(np.unique(ids[best], return_index=True)[1])[:k]]
             ids, scores = ids[best], scores[best]
         return ids, scores
 
@@ -153,6 +154,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
                     out.append((np.full(len(found), own), found, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], names=["query_id", "vec_id", "score"])
 
-    found = met.mapInArrow(run, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
+    found = met.mapInArrow(run, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

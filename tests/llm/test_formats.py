@@ -83,6 +83,17 @@ def test_neighbours_reach_nine_tenths(spark):
     assert len(got) == 30 and hits >= 0.9 * 150
 
 
+def test_repeated_vectors_count_once(spark):
+    data = np.random.default_rng(2).standard_normal((60, 8))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    repeated = spark.createDataFrame(rows * 6, "vec_id long, embedding array<double>").coalesce(1)
+    asked = vectors.where("vec_id < 10")
+    once = sorted(tuple(r)[:3] for r in nearest_neighbours(vectors, asked).collect())
+    assert len(once) == 50
+    assert sorted(tuple(r)[:3] for r in nearest_neighbours(repeated, asked).collect()) == once
+
+
 def test_toxic_texts_are_found(spark):
     # Insults made up for the test.
     rows = [(i, f"plain words number{i} here " + ("grumblefoo you " if i % 4 == 0 else "friend "), int(i % 4 == 0)) for i in range(200)]
