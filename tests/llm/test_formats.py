@@ -46,6 +46,15 @@ def test_templates_with_history():
         list(turn_pieces(TURNS, lambda turns: f"{len(turns)} turns"))
 
 
+def test_late_use_of_history_is_seen():
+    with pytest.raises(RewritesHistory):
+        list(turn_pieces([("user", str(i)) for i in range(150)], lambda turns: "".join(f"{t}\n" for _, t in turns[-100:])))
+    # Made up: a template that fills in the first turn's text.
+    filled = lambda turns: "".join(turns[0][1] if t == "?" else t for _, t in turns)
+    turns = [("system", "Ann"), *[("user", "a")] * 90, ("user", "?")]
+    assert "".join(turn_pieces(turns, filled)) == filled(turns)
+
+
 def test_conversations(spark):
     rows = [(1, 1, "assistant", "yes"), (1, 0, "user", None), (2, None, None, "x"), (None, 0, "assistant", "é"), (1, 1, "assistant", "yes")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
