@@ -16,6 +16,7 @@ from innkeeper.llm.mixing import plan_mix
 from innkeeper.llm.neighbours import nearest_neighbours
 from innkeeper.llm.ngram_join import similar_documents
 from innkeeper.llm.quality import judge_documents
+from innkeeper.llm.quality_network import score_quality
 from innkeeper.llm.substrings import remove_repeated_passages
 from innkeeper.llm.templates import drop_recurring_lines
 from innkeeper.llm.toxicity import score_toxicity
@@ -84,3 +85,9 @@ def score_toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), held_out)
+
+
+def score_quality_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), held_out)
