@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 NAME_WIDTH = 9
 
 
+
+def local_time(at) -> Column:
+    """The date and time ``at`` (a datetime, a date or ISO text; ``None`` is NULL)
+    as a timestamp without time zone.  It goes through text: a datetime
+    literal would be read in the time zone of the machine that plans the query."""
+    return F.lit(None if at is None else str(at)).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -31,10 +31,14 @@ KEY_HEX_DIGITS = 15
 
 
 def serialized(c: Column, type_name: str) -> Column:
-    """Text form of a value used in key hashing: timestamps as epoch
-    microseconds, everything else as its string cast, NULL as ``\\N``."""
-    if type_name in ("timestamp", "timestamp_ntz"):
-        text = F.unix_micros(c.cast("timestamp")).cast("string")
+    """Text form of a value used in key hashing: timestamps as microseconds
+    since 1970 (those without time zone by their own clock, whatever the
+    session's zone), everything else as its string cast, NULL as ``\\N``."""
+    if type_name == "timestamp":
+        text = F.unix_micros(c).cast("string")
+    elif type_name == "timestamp_ntz":
+        seconds = F.unix_date(c.cast("date")).cast("bigint") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+        text = (seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")).cast("string")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit("\\N"))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeeper.functions.dates import local_time
 from innkeeper.hotel import specs as H
 from innkeeper.hotel.warehouse import HotelWarehouse
 from innkeeper.operators import changes as C
@@ -117,7 +118,7 @@ def fact_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_at(df: DataFrame, cut: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    t = F.lit(cut).cast("timestamp_ntz")
+    t = local_time(cut)
     return df.where(F.col("load_dttm") <= t), df.where(F.col("load_dttm") > t)
 
 

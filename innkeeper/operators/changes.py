@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeeper.functions.dates import local_time
 from innkeeper.functions.hashing import md5_prefix_int
 from innkeeper.operators.joins import checked_broadcast
 
@@ -96,7 +97,7 @@ def settle(pending: DataFrame, arrivals: DataFrame, key: str, at, status_column:
     seen = arrivals.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_arrived", F.lit(True))
     j = pending.join(seen, key, "left")
     status = F.when(F.col("_arrived"), F.lit(arrived)).otherwise(F.lit(missed))
-    return j.withColumn(status_column, status).withColumn("last_update", F.lit(at).cast("timestamp_ntz")).drop("_arrived")
+    return j.withColumn(status_column, status).withColumn("last_update", local_time(at)).drop("_arrived")
 
 
 def single_value_per_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -120,7 +121,7 @@ def patch_attributes(current: DataFrame, patches: DataFrame, key: str, columns:
     j = current.join(p, key)
     for c in columns:
         j = j.withColumn(c, F.coalesce(F.col(f"_p_{c}"), F.col(c)))
-    return j.drop(*[f"_p_{c}" for c in columns]).withColumn(changed_at, F.lit(at).cast("timestamp_ntz"))
+    return j.drop(*[f"_p_{c}" for c in columns]).withColumn(changed_at, local_time(at))
 
 
 def reprice(current: DataFrame, deltas: DataFrame, key: str, price: str, delta: str, at,
@@ -132,4 +133,4 @@ def reprice(current: DataFrame, deltas: DataFrame, key: str, price: str, delta:
     if floor is not None:
         new_price = F.greatest(new_price, F.lit(floor))
     return (j.withColumn(price, new_price.cast(dtype)).drop(delta)
-            .withColumn(changed_at, F.lit(at).cast("timestamp_ntz")))
+            .withColumn(changed_at, local_time(at)))

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeeper.functions.dates import local_time
 from innkeeper.operators.joins import distinct_keys
 from innkeeper.operators.keys import with_hash_key
 from innkeeper.specs import HistorySpec, OverwriteSpec
@@ -36,7 +37,7 @@ _TS, _LIVE = "_ts", "_live"
 
 
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return local_time(OPEN_END)
 
 
 def history_columns(spec: HistorySpec) -> list[str]:
@@ -141,7 +142,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def versions_as_of(history: DataFrame, at) -> DataFrame:
     """Versions valid at ``at``: ``valid_from <= at < valid_to``."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = local_time(at)
     return history.where((F.col(VALID_FROM) <= t) & (t < F.col(VALID_TO)))
 
 

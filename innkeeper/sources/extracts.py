@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from innkeeper.functions.dates import local_time
+
 
 def read_extract(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
     """Read ``{folder}/{table}.parquet`` with its declared schema (no inference)."""
@@ -38,9 +40,9 @@ def in_window(column: str, lo: dt.datetime | None, hi: dt.datetime | None):
     c = F.col(column)
     cond = c.isNotNull()
     if lo is not None:
-        cond = cond & (c > F.lit(lo).cast("timestamp_ntz"))
+        cond = cond & (c > local_time(lo))
     if hi is not None:
-        cond = cond & (c <= F.lit(hi).cast("timestamp_ntz"))
+        cond = cond & (c <= local_time(hi))
     return cond
 
 
