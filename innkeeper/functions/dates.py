@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 NAME_WIDTH = 9
 
 
-
 def local_time(at) -> Column:
     """The date and time ``at`` (a datetime, a date or ISO text; ``None`` is NULL)
     as a timestamp without time zone.  It goes through text: a datetime

@@ -119,6 +119,26 @@ def with_row_ids(df: DataFrame, row_id: str, identity: list[str], offsets: DataF
     return numbered.withColumn(row_id, stable_key(numbered, *identity, "_copy")).drop("_copy")
 
 
+def count_changes(before: DataFrame, after: DataFrame, row: list[str], versions: list[str]) -> DataFrame:
+    """How two loads of a fact differ, as one row of ``inserted``, ``removed`` and
+    ``updated``.
+
+    Facts have no key, so loads are compared as multisets of the columns ``row``:
+    copies that only one side has are inserted or removed; copies on both
+    sides whose ``versions`` (starts of the versions looked up) differ are
+    updated.
+    """
+    sides = [df.select(*row, F.struct(*versions).alias("_v"), F.lit(side).alias("_side")) for side, df in enumerate((before, after))]
+    of = lambda side: F.col("_side") == side
+    per_row = sides[0].unionByName(sides[1]).groupBy(*row).agg(
+        F.count_if(of(0)).alias("_b"), F.count_if(of(1)).alias("_a"), F.max(F.when(of(0), F.col("_v"))).alias("_was"),
+        F.max(F.when(of(1), F.col("_v"))).alias("_now"))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return per_row.agg(total(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).alias("inserted"),
+                       total(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).alias("removed"),
+                       total(F.when(F.col("_was") != F.col("_now"), F.least("_a", "_b"))).alias("updated"))
+
+
 def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFrame] | None = None,
                hist_specs: dict[str, HistorySpec] | None = None, output: list[str] | None = None,
                boundary: str = "half_open", ordinal_offsets: DataFrame | None = None,

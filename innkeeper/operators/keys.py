@@ -8,10 +8,11 @@ same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeeper.functions.hashing import stable_key
+from innkeeper.session import written
 
 # Copies of one row are expanded in chunks of this many, spread over tasks,
 # so a value repeated millions of times is not numbered by one task.
@@ -56,7 +57,26 @@ def with_copy_ordinal(df: DataFrame, ordinal: str, chunk: int = COPY_CHUNK) -> D
     return expand_copies(collapse_copies(df, "_copies"), "_copies", ordinal, chunk)
 
 
-def duplicate_key_count(df: DataFrame, sk_column: str) -> DataFrame:
-    """One row: the number of key values used more than once."""
-    per_key = df.groupBy(sk_column).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("duplicate_sks"))
+def has_equal_keys(df: DataFrame, sk_column: str) -> bool:
+    """Whether any two rows share a key."""
+    return not df.groupBy(sk_column).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").isEmpty()
+
+
+def with_unique_keys(rows: DataFrame, taken: DataFrame, sk_column: str, *identity: str) -> DataFrame:
+    """``rows`` with keys that neither another row nor ``taken`` (one key column) has.
+
+    Where hashes are equal, the row with the least identity keeps its key, and
+    the others are hashed again with the number of the attempt, until no two are
+    equal.  The outcome depends on the values alone, so a rerun repeats it.
+    """
+    taken = taken.select(F.col(sk_column).alias("_taken")).distinct()
+    rows = rows.withColumn("_try", F.lit(0))
+    order = Window.partitionBy(sk_column).orderBy("_try", *identity)
+    while True:
+        marked = (rows.withColumn("_place", F.row_number().over(order)).join(taken, F.col(sk_column) == F.col("_taken"), "left")
+                  .withColumn("_clash", (F.col("_place") > 1) | F.col("_taken").isNotNull()))
+        marked = written(marked.drop("_place", "_taken"), "equal-keys")
+        if marked.where("_clash").isEmpty():
+            return marked.drop("_try", "_clash")
+        again = marked.withColumn("_try", F.col("_try") + F.col("_clash").cast("int"))
+        rows = again.withColumn(sk_column, F.when(F.col("_clash"), stable_key(again, *identity, "_try")).otherwise(F.col(sk_column))).drop("_clash")

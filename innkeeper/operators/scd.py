@@ -57,6 +57,16 @@ def one_event_per_instant(staged: DataFrame, spec: HistorySpec) -> DataFrame:
                       F.coalesce(F.col(f"_w.{_LIVE}"), F.lit(True)).alias(_LIVE))
 
 
+def deciding_rows(staged: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The staged rows that decide the history, one per (key, change time), with
+    the columns of ``staged`` that it needs.  Rows decided earlier can be
+    joined by new ones and decided again; the history stays that of all rows."""
+    names = [spec.loaded_at, *spec.tracked, *([spec.active_flag] if spec.active_flag else [])]
+    return (staged.where(F.col(spec.key).isNotNull() & F.col(spec.changed_at).isNotNull())
+            .groupBy(spec.key, spec.changed_at).agg(F.max(F.struct(*names)).alias("_w"))
+            .select(spec.key, spec.changed_at, *[F.col(f"_w.{c}").alias(c) for c in names]))
+
+
 def build_history(staged: DataFrame, spec: HistorySpec) -> DataFrame:
     """The full type 2 history of every key in ``staged``."""
     events = one_event_per_instant(staged, spec)
@@ -94,6 +104,18 @@ def merge_history(existing: DataFrame, staged_log: DataFrame, new_rows: DataFram
     return untouched.select(*history_columns(spec)).unionByName(rebuilt)
 
 
+def continue_history(before: DataFrame, after: DataFrame, spec: HistorySpec) -> DataFrame:
+    """``after`` with the surrogate keys that its versions have in ``before``, and the
+    ``change`` per version: 'inserted', 'closed' or 'same'.  Versions that only
+    ``before`` has are returned too, as 'removed'."""
+    was = before.select(spec.key, VALID_FROM, F.col(spec.sk_column).alias("_sk"), F.struct(VALID_TO, IS_ACTIVE).alias("_was"))
+    both = after.withColumn("_now", F.struct(VALID_TO, IS_ACTIVE)).join(was, [spec.key, VALID_FROM], "full")
+    change = (F.when(F.col("_was").isNull(), "inserted").when(F.col("_now").isNull(), "removed")
+              .when(F.col("_was") != F.col("_now"), "closed").otherwise("same"))
+    return (both.withColumn("change", change).withColumn(spec.sk_column, F.coalesce("_sk", spec.sk_column))
+            .select(*history_columns(spec), "change"))
+
+
 def history_changes(before: DataFrame, after: DataFrame, spec: HistorySpec) -> DataFrame:
     """Per version (key, valid_from): 'inserted', 'removed', 'closed' or 'same'."""
     b = before.select(spec.key, VALID_FROM, F.col(VALID_TO).alias("_bto"), F.col(IS_ACTIVE).alias("_bact"),
@@ -108,11 +130,29 @@ def history_changes(before: DataFrame, after: DataFrame, spec: HistorySpec) -> D
     return j.select(spec.key, VALID_FROM, change.alias("change"))
 
 
+def latest_rows(staged: DataFrame, spec: OverwriteSpec) -> DataFrame:
+    """Per key, the row with the greatest (order..., payload...), order columns
+    included: later rows can be added to it and the latest taken again."""
+    names = [*spec.order, *spec.payload]
+    agg = staged.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.max(F.struct(*names)).alias("_w"))
+    return agg.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in names])
+
+
 def latest_per_key(staged: DataFrame, spec: OverwriteSpec) -> DataFrame:
-    """Type 1 state: per key, the row with the greatest (order..., payload...)."""
-    winner = F.struct(*[F.col(c) for c in spec.order], *[F.col(c) for c in spec.payload])
-    agg = staged.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.max(winner).alias("_w"))
-    return agg.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in spec.payload])
+    """Type 1 state: key and payload of :func:`latest_rows`."""
+    return latest_rows(staged, spec).select(spec.key, *spec.payload)
+
+
+def advance_latest(before: DataFrame, new_rows: DataFrame, spec: OverwriteSpec) -> DataFrame:
+    """:func:`latest_rows` of ``before``, itself a result of it, and ``new_rows``,
+    with the ``change`` per key: 'inserted', 'updated' or 'same'."""
+    names, payload = [*spec.order, *spec.payload], F.struct(*spec.payload)
+    rows = before.select(spec.key, *names, F.lit(True).alias("_old")).unionByName(new_rows.select(spec.key, *names, F.lit(False).alias("_old")))
+    agg = rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
+        F.max(F.struct(*names)).alias("_w"), F.max(F.when(F.col("_old"), payload)).alias("_was"))
+    latest = agg.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in names], "_was")
+    change = F.when(F.col("_was").isNull(), "inserted").when(~F.col("_was").eqNullSafe(payload), "updated").otherwise("same")
+    return latest.withColumn("change", change).drop("_was")
 
 
 def upsert_latest(existing: DataFrame, new_rows: DataFrame, spec: OverwriteSpec) -> DataFrame:

@@ -77,13 +77,7 @@ class StreamLoader:
         self.store.publish(run_id, {stage_name(raw): entry})
 
     def _load(self, table: str, run_id: str) -> None:
-        cfg = self.runner.config
-        if table in cfg.overwrites:
-            self.runner.load_overwrite(table, run_id)
-        elif table in cfg.histories:
-            self.runner.load_history(table, run_id)
-        else:
-            self.runner.load_fact(table, run_id)
+        self.runner.load(table, run_id)
 
     def batch(self, table: str, raw: str) -> Callable[[DataFrame, int], None]:
         def run(df: DataFrame, epoch: int) -> None:
