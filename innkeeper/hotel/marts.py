@@ -68,7 +68,11 @@ def _bookings_by(w, *cols: str) -> DataFrame:
 
 def _stay_booking(w, *book_cols: str, **stay_sums) -> DataFrame:
     """Stays joined to booking facts on booking_id as weighted rows:
-    ``n`` = joined row count for each (booking, book_cols...)."""
+    ``n`` = joined row count for each (booking, book_cols...).  A warehouse
+    that has published its wide table of stays is read there instead."""
+    if hasattr(w, "stay_detail"):
+        sums = [expr.alias(name) for name, expr in stay_sums.items()]
+        return w.stay_detail.groupBy(*book_cols).agg(F.count(F.lit(1)).alias("n"), F.lit(1).alias("n_b"), *sums)
     s = _stays_per_booking(w, **stay_sums)
     b = _bookings_by(w, *book_cols)
     j = b.join(s, "booking_id")
@@ -95,6 +99,26 @@ def _share(part, total, places: int = 3):
     return exact_round_ratio(part, total, places, multiplier=100)
 
 
+# Columns of the wide table of stays that dashboards read.
+STAY_DETAIL = ["stay_id", "booking_id", "guest_id", "nationality", "country_of_residence", "category_name", "visit_purpose",
+               "checkin_date_id", "checkout_date_id", "expected_length_of_stay", "days_late", "days_extend", "stay_length",
+               "total_nights", "rating", "total_paid"]
+
+
+def stay_detail(w) -> DataFrame:
+    """One wide row per stay and delivery of its booking, with guest and room
+    values valid when the booking was created, and both surrogate keys.
+
+    ``expected_length_of_stay`` and ``stay_length`` (expected, extended, less
+    late days) are NULL when the booking has no dimension row.
+    """
+    length = F.col("expected_length_of_stay") + F.col("days_extend") - F.col("days_late")
+    rows = (w.stay_fact.join(w.booking_fact.select("booking_id", "guest_sk", "room_category_sk", "visit_purpose", "checkin_date_id", "checkout_date_id"), "booking_id")
+            .join(w.booking_dim.select("booking_id", "expected_length_of_stay"), "booking_id", "left")
+            .join(_guests(w, "guest_id", "nationality", "country_of_residence"), "guest_sk").join(_rooms(w), "room_category_sk"))
+    return rows.withColumn("stay_length", length.cast("int")).select(*STAY_DETAIL, "guest_sk", "room_category_sk")
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -144,12 +168,15 @@ def repeat_booking_percentage(w) -> DataFrame:
     stay ids over all its versions differ, so only a min and a max travel per
     booking and per guest version.
     """
-    per_booking = w.stay_fact.groupBy("booking_id").agg(F.min("stay_id").alias("lo"), F.max("stay_id").alias("hi"))
-    sk_of_booking = w.booking_fact.select("booking_id", "guest_sk").distinct()
-    per_sk = sk_of_booking.join(per_booking, "booking_id").groupBy("guest_sk").agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    per_guest = per_sk.join(_guests(w, "guest_id"), "guest_sk").groupBy("guest_id").agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    if hasattr(w, "stay_detail"):
+        per_guest = w.stay_detail.groupBy("guest_id").agg(F.min("stay_id").alias("lo"), F.max("stay_id").alias("hi"))
+    else:
+        per_booking = w.stay_fact.groupBy("booking_id").agg(F.min("stay_id").alias("lo"), F.max("stay_id").alias("hi"))
+        sk_of_booking = w.booking_fact.select("booking_id", "guest_sk").distinct()
+        per_sk = sk_of_booking.join(per_booking, "booking_id").groupBy("guest_sk").agg(
+            F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        per_guest = per_sk.join(_guests(w, "guest_id"), "guest_sk").groupBy("guest_id").agg(
+            F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     agg = per_guest.agg(F.count_if(F.col("lo") != F.col("hi")).alias("repeat"), F.count(F.lit(1)).alias("all"))
     return agg.select(exact_round_ratio(F.col("repeat"), F.col("all"), 2, 100).alias("repeat_booking_percentage"))
 
@@ -326,17 +353,25 @@ def room_preferences_by_nationality(w) -> DataFrame:
     return j.groupBy("nationality", "category_name").agg(F.sum("n").cast("bigint").alias("cnt"))
 
 
-def avg_stays_and_bill_by_country(w) -> DataFrame:
-    """Mean actual stay length (2 places) and mean bill (3 places) per country."""
+def _stay_lengths(w, by: str) -> DataFrame:
+    """Per value of booking column ``by``: stays ``n`` of bookings with a known
+    length, their actual days ``len``, and what was ``paid``."""
+    if hasattr(w, "stay_detail"):
+        return w.stay_detail.where(F.col("stay_length").isNotNull()).groupBy(by).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("stay_length").alias("len"), F.sum("total_paid").alias("paid"))
     s = _stays_per_booking(w, el=F.sum(F.col("days_extend").cast("bigint") - F.col("days_late")),
                            paid=F.sum("total_paid"))
-    b = _bookings_by(w, "guest_sk")
     d = w.booking_dim.select("booking_id", "expected_length_of_stay")
-    j = b.join(s, "booking_id").join(d, "booking_id")
-    per = j.select("guest_sk", (F.col("n_s") * F.col("n_b")).alias("n"),
+    j = _bookings_by(w, by).join(s, "booking_id").join(d, "booking_id")
+    per = j.select(by, (F.col("n_s") * F.col("n_b")).alias("n"),
                    ((F.col("el") + F.col("n_s") * F.col("expected_length_of_stay")) * F.col("n_b")).alias("len"),
                    (F.col("paid") * F.col("n_b")).alias("paid"))
-    per_sk = per.groupBy("guest_sk").agg(F.sum("n").alias("n"), F.sum("len").alias("len"), F.sum("paid").alias("paid"))
+    return per.groupBy(by).agg(F.sum("n").alias("n"), F.sum("len").alias("len"), F.sum("paid").alias("paid"))
+
+
+def avg_stays_and_bill_by_country(w) -> DataFrame:
+    """Mean actual stay length (2 places) and mean bill (3 places) per country."""
+    per_sk = _stay_lengths(w, "guest_sk")
     g = per_sk.join(_guests(w, "country_of_residence"), "guest_sk").groupBy("country_of_residence").agg(
         F.sum("n").alias("n"), F.sum("len").alias("len"), F.sum("paid").alias("paid"))
     return g.select("country_of_residence", exact_round_ratio(F.col("len"), F.col("n"), 2).alias("avg_stay"),
@@ -389,13 +424,7 @@ def most_common_purpose_for_country(w) -> DataFrame:
 
 def avg_stay_by_purpose(w) -> DataFrame:
     """Mean actual stay length per visit purpose, unrounded."""
-    s = _stays_per_booking(w, el=F.sum(F.col("days_extend").cast("bigint") - F.col("days_late")))
-    b = _bookings_by(w, "visit_purpose")
-    d = w.booking_dim.select("booking_id", "expected_length_of_stay")
-    j = b.join(s, "booking_id").join(d, "booking_id")
-    per = j.select("visit_purpose", (F.col("n_s") * F.col("n_b")).alias("n"),
-                   ((F.col("el") + F.col("n_s") * F.col("expected_length_of_stay")) * F.col("n_b")).alias("len"))
-    g = per.groupBy("visit_purpose").agg(F.sum("n").alias("n"), F.sum("len").alias("len"))
+    g = _stay_lengths(w, "visit_purpose")
     return g.select("visit_purpose", exact_mean(F.col("len"), F.col("n")).alias("avg_stay"))
 
 

@@ -542,6 +542,59 @@ OPERATION_BODIES = {
          AND e.created_at < t.valid_to""",
 }
 
+def _late(table: str, key: list[str], changed_at: str) -> str:
+    same = " AND ".join(f"p.{c} IS NOT DISTINCT FROM x.{c}" for c in key)
+    late = f"x.{changed_at} < date_trunc('hour', x.load_dttm) - INTERVAL 1 HOUR"
+    return f"""
+    SELECT '{table}' AS table_name, CAST(x.load_dttm AS DATE) AS load_date, count(*) AS landed_rows,
+           count(*) FILTER (WHERE {late}) AS late_rows,
+           count(*) FILTER (WHERE {late} AND NOT EXISTS (SELECT 1 FROM {table} p WHERE {same} AND p.load_dttm < x.load_dttm)) AS missed_rows
+    FROM {table} x GROUP BY ALL"""
+
+
+REFERENCE_SQL["late_arrival_report"] = "\nUNION ALL".join([
+    _late("raw_guests", ["guest_id", "last_update"], "last_update"),
+    _late("raw_room_categories", ["room_category_id", "last_update"], "last_update"),
+    _late("raw_maintenance_types", ["maintenance_type_id", "last_update"], "last_update"),
+    _late("raw_bookings", ["booking_id", "last_update"], "last_update"),
+    _late("raw_booking_facts", ["booking_id", "created_at"], "created_at"),
+    _late("raw_stays", ["booking_id", "created_at"], "created_at"),
+    _late("raw_revenue", REVENUE_COLS[:-1], "created_at"),
+    _late("raw_maintenance_expenses", EXPENSE_COLS[:-1], "created_at")])
+
+REFERENCE_SQL["guest_history_as_of_batch"] = with_warehouse("SELECT * FROM guests_dim").replace(
+    "WITH ", "WITH raw_guests AS (SELECT * FROM main.raw_guests WHERE load_dttm <= TIMESTAMP '2025-04-04 00:37:00'),\n", 1)
+
+OPERATION_BODIES |= {
+    "stay_detail": """
+        SELECT s.stay_id, s.booking_id, g.guest_id, g.nationality, g.country_of_residence, r.category_name, b.visit_purpose,
+               b.checkin_date_id, b.checkout_date_id, d.expected_length_of_stay, s.days_late, s.days_extend,
+               d.expected_length_of_stay + s.days_extend - s.days_late AS stay_length, s.total_nights, s.rating, s.total_paid
+        FROM stay_fact s JOIN booking_fact b ON b.booking_id = s.booking_id JOIN guests_dim g ON g.guest_sk = b.guest_sk
+        JOIN room_category_dim r ON r.room_category_sk = b.room_category_sk LEFT JOIN booking_dim d ON d.booking_id = s.booking_id""",
+    "guest_profiles": """
+        SELECT q.guest_id, count(*) AS bookings, count(*) FILTER (WHERE d.status = 'cancelled') AS cancelled,
+               coalesce(sum(s.n), 0) AS stays, coalesce(sum(s.nights), 0) AS nights, coalesce(sum(s.paid), 0) AS total_paid,
+               CAST(sum(s.points) AS DOUBLE) / sum(s.n) AS average_rating, max(q.checkout) FILTER (WHERE s.n > 0) AS last_checkout_date_id
+        FROM (SELECT g.guest_id, b.booking_id, max(b.checkout_date_id) AS checkout
+              FROM booking_fact b JOIN guests_dim g ON g.guest_sk = b.guest_sk GROUP BY ALL) q
+        LEFT JOIN booking_dim d ON d.booking_id = q.booking_id
+        LEFT JOIN (SELECT booking_id, count(*) AS n, sum(total_nights) AS nights, sum(total_paid) AS paid, sum(rating) AS points
+                   FROM stay_fact GROUP BY booking_id) s ON s.booking_id = q.booking_id
+        GROUP BY q.guest_id""",
+    "stay_revenue_reconciliation": """
+        SELECT coalesce(a.room_category_id, b.room_category_id) AS room_category_id, coalesce(a.date, b.date) AS date,
+               coalesce(a.n, 0) AS stays, coalesce(a.amount, 0) AS stay_amount, coalesce(b.n, 0) AS payments,
+               coalesce(b.amount, 0) AS payment_amount, coalesce(b.amount, 0) - coalesce(a.amount, 0) AS difference
+        FROM (SELECT f.room_category_id, f.date, count(*) AS n, sum(s.total_paid) AS amount
+              FROM acc_raw_stays s LEFT JOIN (
+                  SELECT booking_id, min(room_category_id) AS room_category_id, min(checkout_date) AS date FROM acc_raw_booking_facts
+                  GROUP BY booking_id HAVING count(DISTINCT room_category_id) = 1 AND count(DISTINCT checkout_date) = 1) f
+                ON f.booking_id = s.booking_id GROUP BY ALL) a
+        FULL JOIN (SELECT room_category_id, date, count(*) AS n, sum(amount) AS amount FROM acc_raw_revenue GROUP BY ALL) b
+          ON a.room_category_id IS NOT DISTINCT FROM b.room_category_id AND a.date IS NOT DISTINCT FROM b.date""",
+}
+
 BEFORE_BODIES = {
     "merge_booking_dim": """
         SELECT a.booking_id, a.status, a.expected_length_of_stay,

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeeper.functions.dates import local_time
+from innkeeper.functions.numeric import exact_mean
 from innkeeper.hotel import specs as H
 from innkeeper.hotel.warehouse import HotelWarehouse
 from innkeeper.operators import changes as C
+from innkeeper.operators.arrivals import known_at, late_arrivals
 from innkeeper.operators.facts import attach_version
 from innkeeper.operators.quality import orphan_report, reject_counts
 from innkeeper.operators.scd import (
@@ -32,6 +34,7 @@ MERGE_CUT = dt.datetime(2025, 1, 1)
 EXTRACT_WINDOW = (dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
 SAMPLE_SIZE, SAMPLE_SEED = 1000, 42
 AGE_BANDS = (("18-30", 3), ("30-60", 5), ("60-90", 2))
+RUN_AT = dt.datetime(2025, 4, 4, 0, 37)
 SETTLE_AT = dt.datetime(2026, 1, 1)
 
 GUEST_VALUES = ["guest_id", "first_name", "last_name", "gender", "date_of_birth", "nationality",
@@ -95,6 +98,59 @@ def incremental_extract(spark: SparkSession, folder: str, lo: dt.datetime | None
     return increment(_wh(spark, folder).raw[H.BOOKING_FACTS], "created_at", lo, hi)
 
 
+def guest_history_as_of_batch(spark: SparkSession, folder: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
+    """The guest dimension as the warehouse run at ``run_at`` published it: what was
+    known then, whatever has landed since.  :func:`guests_as_of` instead asks
+    today's history which versions were valid at a moment."""
+    return build_history(known_at(_wh(spark, folder).accepted(H.GUESTS), H.GUESTS_DIM.loaded_at, run_at), H.GUESTS_DIM)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract and landing day: rows landed, rows that came over an hour late,
+    and those of them that were new, which selecting by source time misses."""
+    w = _wh(spark, folder)
+    keys = {H.GUESTS: "guest_id", H.ROOMS: "room_category_id", H.MTYPES: "maintenance_type_id", H.BOOKINGS: "booking_id",
+            H.BOOKING_FACTS: "booking_id", H.STAYS: "booking_id"}
+    return _union([late_arrivals(w.raw[name], [keys[name]] if name in keys else None, H.STAGE_SPECS[name].change_column, "load_dttm")
+                   .select(F.lit(name).alias("table_name"), "*") for name in H.RAW_TABLES])
+
+
+def guest_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings, cancellations, stays, spending and ratings of every guest with a loaded booking."""
+    w = _wh(spark, folder)
+    booked = (w.booking_fact.groupBy("guest_sk", "booking_id").agg(F.max("checkout_date_id").alias("checkout"))
+              .join(w.guests_dim.select("guest_sk", "guest_id"), "guest_sk")
+              .groupBy("guest_id", "booking_id").agg(F.max("checkout").alias("checkout")))
+    stays = w.stay_fact.groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("total_nights").alias("nights"), F.sum("total_paid").alias("paid"),
+        F.sum("rating").alias("points"), F.count("rating").alias("ratings"))
+    rows = booked.join(w.booking_dim.select("booking_id", "status"), "booking_id", "left").join(stays, "booking_id", "left")
+    total = lambda c, kind="bigint": F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    return rows.groupBy("guest_id").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("status") == "cancelled").alias("cancelled"),
+        total("stays").alias("stays"), total("nights").alias("nights"), total("paid", "decimal(22,2)").alias("total_paid"),
+        exact_mean(F.sum("points"), F.sum("ratings")).alias("average_rating"),
+        F.max(F.when(F.col("stays") > 0, F.col("checkout"))).alias("last_checkout_date_id"))
+
+
+def stay_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What guests paid for stays against recorded revenue, per room category and
+    planned check-out date.  Stays whose booking names no single room and date
+    are compared under NULL keys.  Both sides are summed before they meet, and
+    meet by grouping, so a key that only one side has, or NULL, is kept."""
+    w = _wh(spark, folder)
+    keys = ["room_category_id", "date"]
+    booked = (C.single_value_per_key(w.accepted(H.BOOKING_FACTS), "booking_id", "room_category_id", "checkout_date")
+              .withColumnRenamed("checkout_date", "date"))
+    per_booking = w.accepted(H.STAYS).groupBy("booking_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_paid").alias("amount"))
+    stays = per_booking.join(booked, "booking_id", "left").select(*keys, F.col("n").alias("stays"), F.col("amount").alias("stay_amount"))
+    paid = w.accepted(H.REVENUE).groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("payment_amount"))
+    both = stays.unionByName(paid, allowMissingColumns=True).groupBy(*keys)
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
+    sums = both.agg(total("stays", "bigint"), total("stay_amount", "decimal(22,2)"), total("payments", "bigint"), total("payment_amount", "decimal(22,2)"))
+    return sums.withColumn("difference", (F.col("payment_amount") - F.col("stay_amount")).cast("decimal(22,2)"))
+
+
 def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formedness counts for each type 2 history."""
     w = _wh(spark, folder)

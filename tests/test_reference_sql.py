@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from innkeeper.hotel import jobs, reports
+from innkeeper.hotel import jobs, pipeline, reports
 from innkeeper.hotel import warehouse as warehouse_module
 from innkeeper.operators import facts as facts_module
 from innkeeper.hotel.reference_sql import REFERENCE_SQL
@@ -40,7 +40,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference(spark, duck, folder, name):
-    job = getattr(jobs, name, None) or getattr(reports, name)
+    job = getattr(jobs, name, None) or getattr(reports, name, None) or getattr(pipeline, name)
     assert _rows(job(spark, folder).collect()) == _rows(duck.sql(REFERENCE_SQL[name]).fetchall())
 
 
