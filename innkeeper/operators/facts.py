@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from innkeeper.functions.dates import date_key
 from innkeeper.functions.hashing import stable_key
+from innkeeper.operators.asof import with_last_version
 from innkeeper.operators.joins import HOT_KEY_ROWS, bounded, split_hot_left_join
 from innkeeper.operators.keys import with_copy_ordinal
 from innkeeper.operators.scd import VALID_FROM, VALID_TO
@@ -50,10 +51,12 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
 
     ``broadcast_rows`` bounds the history size that is broadcast; ``0`` says
     the history is known to be larger, ``None`` that the caller already
-    placed it (broadcast) and it is joined as given.  A history joined by
-    shuffle has the facts of keys with more than ``hot_rows`` rows
-    (default :data:`HOT_KEY_ROWS`) split; keys are counted on ``key_source``
-    when given (see :func:`split_hot_left_join`).
+    placed it (broadcast) and it is joined as given.  A larger history is
+    joined by ranges of time (see :func:`with_last_version`), which split hot
+    keys on either side.  With a closed boundary, or with ``hot_rows``, it is
+    joined by shuffle, and the facts of keys with more than ``hot_rows`` rows
+    (default :data:`HOT_KEY_ROWS`) are split; keys are counted on
+    ``key_source`` when given (see :func:`split_hot_left_join`).
     """
     prefix = f"_{lookup.name}"
     versions = history.select(F.col(hist_spec.key).alias(f"{prefix}_k"),
@@ -69,6 +72,10 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
     if broadcast_rows is None or small is not None:
         placed = versions if small is None else F.broadcast(small)
         joined = fact.join(placed, (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & in_range, "left")
+    elif boundary == "half_open" and hot_rows is None:
+        found = with_last_version(fact, versions, lookup.fact_key, at, f"{prefix}_k", f"{prefix}_vf", "_version")
+        valid = ts < F.col(f"_version.{prefix}_vt")
+        joined = found.select(*fact.columns, *[F.when(valid, F.col(f"_version.{c}")).alias(c) for c in versions.columns])
     else:
         joined = split_hot_left_join(fact, versions, lookup.fact_key, f"{prefix}_k", in_range,
                                      HOT_KEY_ROWS if hot_rows is None else hot_rows, key_source)
