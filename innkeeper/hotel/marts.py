@@ -25,6 +25,7 @@ from innkeeper.functions.dates import completed_years, date_from_key
 from innkeeper.functions.numeric import exact_mean, exact_round_ratio
 from innkeeper.operators.intervals import coverage_by_day
 from innkeeper.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast
+from innkeeper.operators.summaries import Summary, add_up, summarise
 
 # ---------------------------------------------------------------- helpers
 
@@ -99,6 +100,28 @@ def _share(part, total, places: int = 3):
     return exact_round_ratio(part, total, places, multiplier=100)
 
 
+# Summaries that a refresh keeps up to date.  Their keys are surrogate keys, so a
+# renamed category or guest changes no summary.
+SUMMARIES = {
+    "revenue_summary": Summary("revenue_fact", ("date_id", "room_category_sk"), "amount"),
+    "expense_summary": Summary("maintenance_expense_fact", ("date_id", "room_category_sk", "maintenance_type_sk", "is_unscheduled"), "amount"),
+    "booked_days_summary": Summary("booking_fact", ("checkin_date_id", "checkout_date_id")),
+    "guest_room_summary": Summary("booking_fact", ("guest_sk", "room_category_sk")),
+    "rating_summary": Summary("stay_fact", ("rating",)),
+}
+
+
+def _totals(w, fact: str, *keys: str) -> DataFrame:
+    """Rows ``n`` of a fact per ``keys``, and the sum ``s`` of its amount, from a
+    published summary where the warehouse has one."""
+    for name, summary in SUMMARIES.items():
+        if summary.fact == fact and set(keys) <= set(summary.keys):
+            if hasattr(w, name):
+                return add_up(getattr(w, name), *keys)
+            return summarise(getattr(w, fact), keys, summary.amount)
+    raise ValueError(f"no summary of {fact} by {keys}")
+
+
 # Columns of the wide table of stays that dashboards read.
 STAY_DETAIL = ["stay_id", "booking_id", "guest_id", "nationality", "country_of_residence", "category_name", "visit_purpose",
                "checkin_date_id", "checkout_date_id", "expected_length_of_stay", "days_late", "days_extend", "stay_length",
@@ -124,16 +147,16 @@ def stay_detail(w) -> DataFrame:
 
 def avg_rating(w) -> DataFrame:
     """Mean rating over all loaded stays, unrounded; NULL without stays."""
-    agg = w.stay_fact.agg(F.sum(F.col("rating").cast("bigint")).alias("s"), F.count("rating").alias("n"))
+    known = _totals(w, "stay_fact", "rating").where(F.col("rating").isNotNull())
+    agg = known.agg(F.sum(F.col("rating") * F.col("n")).alias("s"), F.sum("n").alias("n"))
     return agg.select(exact_mean(F.col("s"), F.col("n")).alias("average_rating"))
 
 
 def revenue_and_stays_prct_by_room_type(w) -> DataFrame:
     """Revenue and paid stays per room category name, with shares of all revenue."""
-    rev = w.revenue_fact
-    total_amount = rev.agg(F.sum("amount")).scalar()
-    total_rows = rev.agg(F.count(F.lit(1))).scalar()
-    per_sk = rev.groupBy("room_category_sk").agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
+    total = _totals(w, "revenue_fact")
+    total_amount, total_rows = total.select("s").scalar(), total.select("n").scalar()
+    per_sk = _totals(w, "revenue_fact", "room_category_sk")
     per_name = per_sk.join(_rooms(w), "room_category_sk").groupBy("category_name").agg(
         F.sum("s").alias("income"), F.sum("n").alias("total_stays"))
     return per_name.select(
@@ -144,16 +167,15 @@ def revenue_and_stays_prct_by_room_type(w) -> DataFrame:
 
 
 def _revenue_by_calendar(w, attr: str) -> DataFrame:
-    per_day = w.revenue_fact.groupBy("date_id").agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
+    per_day = _totals(w, "revenue_fact", "date_id")
     return per_day.join(_calendar(w, attr), "date_id").groupBy(attr).agg(
         F.sum("s").alias("revenue"), F.sum("n").alias("n"))
 
 
 def revenue_and_stays_prct_by_month(w) -> DataFrame:
     """Revenue and paid stays per month name (all years), with shares of all revenue."""
-    rev = w.revenue_fact
-    total_amount = rev.agg(F.sum("amount")).scalar()
-    total_rows = rev.agg(F.count(F.lit(1))).scalar()
+    total = _totals(w, "revenue_fact")
+    total_amount, total_rows = total.select("s").scalar(), total.select("n").scalar()
     g = _revenue_by_calendar(w, "month_name")
     return g.select("month_name", _share(F.col("revenue"), total_amount).alias("percentage_of_total_income"),
                     F.col("revenue").cast("decimal(22,2)").alias("revenue"),
@@ -189,7 +211,7 @@ def stay_rate(w) -> DataFrame:
 
 def active_guests_number(w) -> DataFrame:
     """Distinct guests with a loaded booking."""
-    sks = w.booking_fact.select("guest_sk").distinct()
+    sks = _totals(w, "booking_fact", "guest_sk")
     ids = sks.join(_guests(w, "guest_id"), "guest_sk").select("guest_id").distinct()
     return ids.agg(F.count(F.lit(1)).cast("bigint").alias("active_guests_count"))
 
@@ -205,7 +227,7 @@ def active_guests_number_approx(w, relative_sd: float = 0.005) -> DataFrame:
 
 def total_revenue(w) -> DataFrame:
     """Sum of all loaded revenue; the column is named ``sum``."""
-    return w.revenue_fact.agg(F.sum("amount").cast("decimal(22,2)").alias("sum"))
+    return _totals(w, "revenue_fact").select(F.col("s").cast("decimal(22,2)").alias("sum"))
 
 
 def total_stays(w) -> DataFrame:
@@ -213,8 +235,8 @@ def total_stays(w) -> DataFrame:
     return w.stay_fact.agg(F.count_distinct("stay_id").cast("bigint").alias("count"))
 
 
-def _monthly(fact: DataFrame, w, name: str, *keys: str) -> DataFrame:
-    per = fact.groupBy("date_id", *keys).agg(F.sum("amount").alias("s"))
+def _monthly(fact: str, w, name: str, *keys: str) -> DataFrame:
+    per = _totals(w, fact, "date_id", *keys)
     j = per.join(_calendar(w, "month_name"), "date_id")
     if "room_category_sk" in keys:
         j = j.join(_rooms(w), "room_category_sk")
@@ -224,8 +246,8 @@ def _monthly(fact: DataFrame, w, name: str, *keys: str) -> DataFrame:
 
 def revenue_expenses_by_month(w) -> DataFrame:
     """Revenue and maintenance cost per month name, months with both only."""
-    rev = _monthly(w.revenue_fact, w, "month_revenue")
-    exp = _monthly(w.maintenance_expense_fact, w, "month_expenses")
+    rev = _monthly("revenue_fact", w, "month_revenue")
+    exp = _monthly("maintenance_expense_fact", w, "month_expenses")
     return rev.join(exp, "month_name").select("month_name", "month_revenue", "month_expenses")
 
 
@@ -283,7 +305,7 @@ def occupancy_by_category_and_year(w) -> DataFrame:
 
 def revenue_prct_by_season(w) -> DataFrame:
     """Revenue per season and its share of all revenue."""
-    total_amount = w.revenue_fact.agg(F.sum("amount")).scalar()
+    total_amount = _totals(w, "revenue_fact").select("s").scalar()
     g = _revenue_by_calendar(w, "season")
     return g.select("season", F.col("revenue").cast("decimal(22,2)").alias("revenue"),
                     _share(F.col("revenue"), total_amount).alias("percentage_of_total_revenue"))
@@ -291,7 +313,7 @@ def revenue_prct_by_season(w) -> DataFrame:
 
 def avg_stays_weekend_and_non_weekend(w) -> DataFrame:
     """Mean daily booked guests on weekend and other days, cancelled included."""
-    weights = w.booking_fact.groupBy("checkin_date_id", "checkout_date_id").agg(F.count(F.lit(1)).alias("n"))
+    weights = _totals(w, "booking_fact", "checkin_date_id", "checkout_date_id")
     days = _with_calendar_day(_occupancy(weights, w), w, "is_weekend")
     wk, other = F.col("is_weekend"), ~F.col("is_weekend")
     agg = days.agg(F.sum(F.when(wk, F.col("covered"))).alias("ws"), F.count_if(wk).alias("wd"),
@@ -302,20 +324,19 @@ def avg_stays_weekend_and_non_weekend(w) -> DataFrame:
 
 def revenue_expenses_by_room_month(w) -> DataFrame:
     """Revenue and maintenance cost per month name and room category, where both exist."""
-    rev = _monthly(w.revenue_fact, w, "room_type_revenue", "room_category_sk")
-    exp = _monthly(w.maintenance_expense_fact, w, "room_type_expenses", "room_category_sk")
+    rev = _monthly("revenue_fact", w, "room_type_revenue", "room_category_sk")
+    exp = _monthly("maintenance_expense_fact", w, "room_type_expenses", "room_category_sk")
     return rev.join(exp, ["month_name", "category_name"]).select(
         "month_name", "category_name", "room_type_revenue", "room_type_expenses")
 
 
-def _unscheduled(w) -> DataFrame:
-    return w.maintenance_expense_fact.where(F.col("is_unscheduled"))
+def _unscheduled(w, *keys: str) -> DataFrame:
+    return _totals(w, "maintenance_expense_fact", *keys, "is_unscheduled").where(F.col("is_unscheduled"))
 
 
 def unscheduled_maintenance_by_room_mtype(w) -> DataFrame:
     """Unscheduled maintenance cost and count per room category and type."""
-    per = _unscheduled(w).groupBy("room_category_sk", "maintenance_type_sk").agg(
-        F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
+    per = _unscheduled(w, "room_category_sk", "maintenance_type_sk")
     j = per.join(_rooms(w), "room_category_sk").join(_mtypes(w), "maintenance_type_sk")
     return j.groupBy("category_name", F.col("type").alias("maintenance_type")).agg(
         F.sum("s").cast("decimal(22,2)").alias("unscheduled_maintenance_sum"),
@@ -324,7 +345,7 @@ def unscheduled_maintenance_by_room_mtype(w) -> DataFrame:
 
 def unscheduled_maintenance_by_type(w) -> DataFrame:
     """Unscheduled maintenance cost and count per maintenance type."""
-    per = _unscheduled(w).groupBy("maintenance_type_sk").agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
+    per = _unscheduled(w, "maintenance_type_sk")
     return per.join(_mtypes(w), "maintenance_type_sk").groupBy("type").agg(
         F.sum("s").cast("decimal(22,2)").alias("unscheduled_maintenance_sum"),
         F.sum("n").cast("bigint").alias("unscheduled_maintenance_count"))
@@ -332,7 +353,7 @@ def unscheduled_maintenance_by_type(w) -> DataFrame:
 
 def maintenance_sum_by_type(w) -> DataFrame:
     """Total maintenance cost per maintenance type."""
-    per = w.maintenance_expense_fact.groupBy("maintenance_type_sk").agg(F.sum("amount").alias("s"))
+    per = _totals(w, "maintenance_expense_fact", "maintenance_type_sk")
     return per.join(_mtypes(w), "maintenance_type_sk").groupBy("type").agg(
         F.sum("s").cast("decimal(22,2)").alias("total_amount"))
 
@@ -347,8 +368,7 @@ def most_popular_room_by_month(w) -> DataFrame:
 
 def room_preferences_by_nationality(w) -> DataFrame:
     """Bookings per guest nationality and room category, cancelled included."""
-    per = _bookings_by(w, "guest_sk", "room_category_sk").groupBy("guest_sk", "room_category_sk").agg(
-        F.sum("n_b").alias("n"))
+    per = _totals(w, "booking_fact", "guest_sk", "room_category_sk")
     j = per.join(_guests(w, "nationality"), "guest_sk").join(_rooms(w), "room_category_sk")
     return j.groupBy("nationality", "category_name").agg(F.sum("n").cast("bigint").alias("cnt"))
 
