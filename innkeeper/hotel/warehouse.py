@@ -137,6 +137,11 @@ class HotelWarehouse:
     def history(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def _marked(self) -> set[str]:
+        """Dimensions that are broadcast wherever they are joined."""
+        return set()
+
     @cached_property
     def _small(self) -> dict[str, bool]:
         """Whether each size-checked dimension was small enough to broadcast."""
@@ -145,20 +150,27 @@ class HotelWarehouse:
     def small_dimension(self, name: str) -> DataFrame:
         """Dimension ``name``, broadcast when its size is proven small.
 
-        The size is checked once per warehouse and the checked frame stays
-        cached, so every lookup and mart joining it shares one check.
+        The size is checked once per warehouse, for every lookup and mart.
         """
-        if name not in self._small:
-            kept, _ = bounded(self.history(name), BROADCAST_MAX_ROWS)
-            self._small[name] = kept is not None
-            if kept is not None:
-                self.__dict__[name] = F.broadcast(kept)
+        if self.is_small(name) and name not in self._marked:
+            self.__dict__[name] = F.broadcast(self.history(name))
+            self._marked.add(name)
         return self.history(name)
 
+    def is_small(self, name: str) -> bool:
+        """Whether dimension ``name`` has few enough rows to be broadcast.  It cannot
+        have more than its extract, whose rows are counted from file footers;
+        only if those are too many is the dimension built to be counted."""
+        if name not in self._small:
+            self._small[name] = any(bounded(df(), BROADCAST_MAX_ROWS)[0] is not None
+                                    for df in (lambda: self.raw[H.HISTORY_SOURCE[name]], lambda: self.history(name)))
+        return self._small[name]
+
     # facts
     def fact_load(self, fact_table: str) -> FactLoad:
         spec = H.FACTS[fact_table]
         histories = {lk.dimension: (self.small_dimension(lk.dimension) if lk.dimension in SMALL_DIMENSIONS
+                                    else F.broadcast(self.history(lk.dimension)) if self.is_small(lk.dimension)
                                     else self.history(lk.dimension)) for lk in spec.lookups}
         checked = frozenset(d for d in histories if self._small.get(d))
         large = frozenset(d for d in histories if self._small.get(d) is False)
@@ -208,7 +220,3 @@ class HotelWarehouse:
 # Warehouse tables in load order: type 1, type 2, then facts.
 DIMENSION_TABLES = ["booking_dim", "room_maintenance_type_dim", "guests_dim", "room_category_dim"]
 FACT_TABLES = ["revenue_fact", "booking_fact", "stay_fact", "maintenance_expense_fact"]
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
