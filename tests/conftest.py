@@ -10,9 +10,7 @@ def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="innkeeper-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("checkpoints"))
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
