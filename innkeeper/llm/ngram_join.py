@@ -1,276 +1,224 @@
 """Similarity join of documents on their sets of word n-grams.
 
-Candidates come from token-combination prefixes.  A document's n-grams are
-ordered by hash and its first ones indexed: a rare n-gram alone, a frequent
-one together with its successor, for which the prefix is extended.  Documents
-that meet in the index are not paired with each other: each is compared with
-one of them, the pivot, chosen to hold the group's most frequent n-grams.
-
-Why no link is lost: let D be what a set x lacks of the pivot p and I what it
-has beyond it.  x and p are similar exactly if 5|D| + 4|I| <= |p|, and x and y
-are exactly if 5(|Dx| + |Dy|) + 4(|Ix| + |Iy|) <= |p| + 9 (differences from p
-that x and y share).  So if x and y are similar, but x is not similar to p,
-they share differences.  Such groups are indexed once more by prefixes of the
-differences (``_differences``): by additions, which hardly any two documents
-share, and by what is missing only where two sets can be similar without a
-common addition, and by rare ones before those common in the group.  Sets far
-from p, whose differences are not computed, are indexed by the first n-grams
-that p's prefix lacks; so are the others, but only to meet those.  Sets that
-links connect already are not compared.  Large groups of near copies thus cost
-a few comparisons per document.
-
-Bounds: two similar sets share 8 of 9 n-grams.  That their first 48 in hash
-order hold no common neighbours has a probability under 1e-13, less than that
-of a collision of 64-bit hashes.
+Two sets of a similarity of 0.8 or more differ little: of a set's n n-grams, at
+most n / 5 are missing in the other one, and both together have at most n / 4
+that are not shared.  Every step rests on these bounds, so no link is lost.
+
+1. **Sets that cannot have a link go first.**  A set of which more than a fifth
+   stands in no other set has none (``_lone_grams``).  Most documents end here.
+2. **Token-combination prefixes.**  The n-grams of the others are ordered by the
+   number of sets that hold them.  Rare ones are index keys by themselves, as
+   far as the prefix of n / 5 + 1 reaches.  Two sets that share no rare n-gram
+   share frequent ones only; all their rare ones count as differences, and b of
+   the n / 4 are left.  So they have two frequent n-grams in common that are
+   neighbours in both, among the first 2b + 2.  The prefix is extended to these,
+   and neighbours are indexed together (``_index``).
+3. **Verification.**  Sets that keys connect form families.  Tasks compare the
+   sets of a family in blocks of bounded size, a large family in many tasks, and
+   return one label per linked set, never pairs (``_linked``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeeper.llm.components import connected_components, release_unused
-from innkeeper.llm.words import chunks, mix, span_hashes, windows
+from innkeeper.llm.words import Chunk, chunks, mix, span_hashes, windows
 from innkeeper.session import checkpoint_root, written
 
 NGRAM = 5
-PREFIX = 48
-# An n-gram in more documents' prefixes than this is indexed with its successor.
+# An n-gram that more sets hold than this is indexed with its neighbour.
 FREQUENT = 32
-# Sets that share no more of their first 48 n-grams than this are not similar.
-FAR = 14
-# N-grams outside a far pivot's prefix that index a document again.  Those beyond
-# the prefix's last one count too, although the pivot may hold them: the pivot may
-# be a long document that quotes all of this one.
-REST = 24
-# Index keys that a pivot shares with one that can stand for it.
-CLOSE = 8
-# Documents that meet in a second index are compared with each other up to
-# this number, and with a pivot again beyond it; each further index allows
-# four times as many, so that few are needed.
-SMALL_GROUP = 32
-# Most documents whose ids are sent to every task; beyond it they are joined by shuffle.
-BROADCAST_ROWS = 2_000_000
-
-
-def _ngram_sets(docs: DataFrame, most: int | None) -> DataFrame:
-    """``doc_id``, ``node`` (hash of the whole set), ``n`` (its size) and
-    ``grams``: the set's hashes in order, or the first ``most`` of them."""
+# Size of a block of sets that a task compares with another one: their n-grams, and so many more for each set.
+BLOCK = 1 << 19
+PER_SET = 256
+# N-grams of a block that are multiplied at a time.
+COLUMNS = 2048
+
+
+def _sets(chunk: Chunk) -> list[np.ndarray]:
+    """The distinct n-gram hashes of every text, in order."""
+    starts, ends, first = chunk.words()
+    words = chunk.word_hashes(starts, ends, lower=True)
+    grams, at = windows(words, first, NGRAM)
+    cuts = np.searchsorted(at, first)
+    short = span_hashes(words, first[:-1], np.minimum(first[1:], first[:-1] + NGRAM - 1))
+    out = []
+    for i in range(len(chunk)):
+        if cuts[i] < cuts[i + 1]:
+            out.append(np.unique(grams[cuts[i] : cuts[i + 1]] >> np.uint64(1)))
+        else:
+            out.append(short[i : i + 1] >> np.uint64(1) if first[i] < first[i + 1] else short[:0])
+    return out
+
+
+def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each whole set."""
+    return np.array([int(mix(s).sum(dtype=np.uint64) >> np.uint64(1)) for s in sets], np.int64)
+
+
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` (hash of the whole set) and ``n`` (its size) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                starts, ends, first = chunk.words()
-                words = chunk.word_hashes(starts, ends, lower=True)
-                grams, at = windows(words, first, NGRAM)
-                cuts = np.searchsorted(at, first)
-                short = span_hashes(words, first[:-1], np.minimum(first[1:], first[:-1] + NGRAM - 1))
-                sets = []
-                for i in range(len(chunk)):
-                    if cuts[i] < cuts[i + 1]:
-                        sets.append(np.unique(grams[cuts[i] : cuts[i + 1]] >> np.uint64(1)))
-                    else:
-                        sets.append(short[i : i + 1] >> np.uint64(1) if first[i] < first[i + 1] else short[:0])
-                sizes = np.array([len(s) for s in sets], np.int64)
-                nodes = [int(mix(s).sum(dtype=np.uint64) >> np.uint64(1)) for s in sets]
-                kept = [s[:most] for s in sets]
-                offsets = np.cumsum([0, *map(len, kept)]).astype(np.int32)
+                sets = _sets(chunk)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first, len(chunk)), pa.array(nodes, pa.int64()), pa.array(sizes),
-                     pa.ListArray.from_arrays(offsets, np.concatenate(kept).view(np.int64))],
-                    names=["doc_id", "node", "n", "grams"])
+                    [batch.column(0).slice(chunk.first, len(chunk)), pa.array(_nodes(sets)), pa.array([len(s) for s in sets], pa.int64())],
+                    names=["doc_id", "node", "n"])
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return source.mapInArrow(run, "doc_id long, node long, n long, grams array<bigint>")
-
-
-def _first_index(sets: DataFrame) -> DataFrame:
-    """``key``, ``node``, ``score``: every set under each n-gram of its prefix,
-    or under the n-gram and its successor where the n-gram is frequent.  The
-    score is high for sets made of frequent n-grams, and of those that are less
-    frequent: such a set is at the centre of its near copies."""
-    frequent = (sets.select(F.explode("grams").alias("_frequent")).groupBy("_frequent").agg(F.count(F.lit(1)).alias("held"))
-                .where(F.col("held") > FREQUENT)).checkpoint()
-    scores = (sets.select(F.col("node").alias("_node"), F.explode("grams").alias("gram"))
-              .join(frequent, F.col("gram") == F.col("_frequent")).groupBy("_node")
-              .agg((F.count(F.lit(1)) * (1 << 40) - F.least(F.sum("held"), F.lit((1 << 40) - 1))).alias("score")))
-    following = F.transform("grams", lambda g, i: F.struct(g.alias("gram"), F.xxhash64(g, F.get("grams", i + 1)).alias("pair")))
-    return (sets.join(scores, F.col("node") == F.col("_node"), "left")
-            .select("node", F.coalesce("score", F.lit(0)).alias("score"), F.explode(following).alias("g"))
-            .join(frequent, F.col("g.gram") == F.col("_frequent"), "left")
-            .select(F.lit(0).cast("long").alias("path"), "node", "score", F.lit(0).alias("side"), F.col("node").alias("label"),
-                    F.when(F.col("_frequent").isNull(), F.col("g.gram")).otherwise(F.col("g.pair")).alias("key")))
-
-
-def _open_groups(index: DataFrame) -> DataFrame:
-    """Size and pivot of every group that may hold a link between sets not yet
-    connected.  ``label`` tells connected sets; two sets of one ``side`` need no
-    comparison unless it is 0."""
-    span = [f(c).alias(f"{name}_{c}") for c in ("side", "label") for name, f in (("least", F.min), ("most", F.max))]
-    return (index.groupBy("key").agg(F.max(F.struct("score", "node")).alias("p"), F.count(F.lit(1)).alias("held"), *span)
-            .where("least_label != most_label and (least_side = 0 or least_side != most_side)")
-            .select(F.col("key").alias("_key"), F.col("p.node").alias("pivot"), F.col("p.score").alias("pivot_score"), "held"))
-
-
-def _keys(grams: Column | str, number: Column | int, side: Column | int, kind: int = 0) -> Column:
-    """The first ``number`` n-grams as index keys."""
-    first = F.slice(grams, F.lit(1), F.greatest(F.lit(number), F.lit(0)).cast("int"))
-    return F.transform(first, lambda g: F.struct(g.alias("gram"), F.lit(kind).alias("kind"), F.lit(side).cast("int").alias("side")))
-
-
-def _differences(kind: int) -> Column:
-    """Index keys of a set x compared with a pivot p, from what it has beyond p
-    (``added``), lacks of it (``missing``), their ``weight`` 5|D| + 4|I|,
-    ``size`` |p| and ``linked``.
-
-    A set y of the same pivot that is similar to x, where not both are linked
-    to p, shares at least (|D| + 4|I| - |p|) / 5 additions with x.  If it shares
-    none, it shares over weight / 9 of what is missing with an unlinked y, and
-    at least (weight - |p|) / 4 if x is unlinked.  The first n-gram that x and y
-    share is then among as many as leave one less than that behind it.
-    """
-    i, d, w, p, linked = F.size("added"), F.size("missing"), F.col("weight"), F.col("size"), F.col("linked")
-    ninth = F.floor(w / 9) + 1
-    both = F.when(linked, ninth).otherwise(F.least(ninth, F.ceil((w - p) / 5)))
-    beyond = F.greatest(F.ceil((w - p) / 4), F.lit(1))
-    added = _keys("added", F.least(i - F.greatest(F.ceil((d + 4 * i - p) / 5), F.lit(1)), i + d - both) + 1, 0, kind)
-    # The next kind: both unlinked; the one after: one of the two is linked.
-    unlinked = _keys("missing", F.when(linked, 0).otherwise(d - F.greatest(ninth, beyond) + 1), 0, kind + 1)
-    mixed = _keys("missing", d - F.when(linked, ninth).otherwise(beyond) + 1, F.when(linked, 2).otherwise(1), kind + 2)
-    return F.when(d + 4 * i > p, added).otherwise(F.concat(added, unlinked, mixed))
-
-
-def _indexed_differences(compared: DataFrame) -> DataFrame:
-    """``compared`` with ``rest``, the keys that index each set again.
-
-    Differences from the pivot that most of its sets have are made part of a
-    better reference, which no set need equal: what differs from that is rare.
-    It serves for pairs of which one set or both are not similar to it; pairs of
-    sets that are both similar to it are found by differences from the pivot.
-    Differences that over an eighth of the sets have go behind the others.
-    """
-    group = ["path", "pivot"]
-    members = compared.groupBy(*group).agg(F.count(F.lit(1)).alias("members")).where("members > 8")
-    common = (compared.select(*group, F.explode(F.concat("added", F.transform("missing", lambda g: -g))).alias("g"))
-              .groupBy(*group, "g").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-              .join(members, group).where("8 * held > members").groupBy(*group)
-              .agg(F.sort_array(F.collect_list("g")).alias("common"),
-                   F.sort_array(F.collect_list(F.when(F.expr("2 * held > members"), F.col("g")))).alias("usual")))
-    none = F.array().cast("array<bigint>")
-    out = compared.join(common, group, "left").withColumns({c: F.coalesce(c, none) for c in ("common", "usual")})
-    seen = F.transform("common", lambda g: F.abs(g))
-    gained, lost = F.filter("usual", lambda g: g > 0), F.transform(F.filter("usual", lambda g: g < 0), lambda g: -g)
-
-    def ordered(grams: Column) -> Column:
-        return F.concat(F.array_sort(F.array_except(grams, seen)), F.array_sort(F.array_intersect(grams, seen)))
-
-    from_pivot = out.withColumns({c: ordered(F.col(c)) for c in ("added", "missing")}).withColumn("by_pivot", _differences(0))
-    better = from_pivot.withColumns({
-        "added": ordered(F.concat(F.array_except("added", gained), F.array_except(lost, F.col("missing")))),
-        "missing": ordered(F.concat(F.array_except("missing", lost), F.array_except(gained, F.col("added")))),
-        "size": F.col("size") + F.size(gained) - F.size(lost), "really_linked": F.col("linked")})
-    better = better.withColumn("weight", 5 * F.size("missing") + 4 * F.size("added")).withColumn("linked", F.col("weight") <= F.col("size"))
-    return (better.withColumn("rest", F.when(F.col("linked") & (F.size("usual") > 0), F.concat("by_pivot", _differences(3))).otherwise(_differences(3)))
-            .withColumn("linked", F.col("really_linked")))
-
-
-def _against_pivots(index: DataFrame, more_than: int) -> DataFrame:
-    """Each set in a group of over ``more_than`` sets with the group's pivot, once per path.
-
-    Groups of near copies that lack the best pivot's n-gram have other pivots;
-    where such a pivot shares ``CLOSE`` keys with a better one, that one stands
-    for it, so that a set has few pivots.  Any set may serve as pivot.
-    """
-    pivots = _open_groups(index).where(F.col("held") > more_than)
-    pairs = (index.join(pivots, F.col("key") == F.col("_key")).groupBy("path", "node", "pivot")
-             .agg(F.first("score").alias("score"), F.first("pivot_score").alias("pivot_score"), F.count(F.lit(1)).alias("shared"))).checkpoint()
-    better = (pairs.where(F.col("node") != F.col("pivot")).where(F.col("shared") >= CLOSE).groupBy("path", "node")
-              .agg(F.max(F.struct("pivot_score", "pivot")).alias("p")).select("path", F.col("node").alias("pivot"), F.col("p.pivot").alias("better")))
-    for _ in range(2):
-        beyond = better.select("path", F.col("pivot").alias("better"), F.col("better").alias("best"))
-        better = better.join(beyond, ["path", "better"], "left").select("path", "pivot", F.coalesce("best", "better").alias("better"))
-    return (pairs.join(better, ["path", "pivot"], "left").withColumn("pivot", F.coalesce("better", "pivot")).where("node != pivot")
-            .groupBy("path", "node", "pivot").agg(F.first("score").alias("score")).withColumn("again", F.lit(True)))
+    return source.mapInArrow(run, "doc_id long, node long, n long")
 
 
-def _within_groups(index: DataFrame, most: int) -> DataFrame:
-    """The pairs of sets that meet in groups of up to ``most``, once each."""
-    groups = _open_groups(index).where(F.col("held") <= most)
-    small = index.join(groups, F.col("key") == F.col("_key"), "left_semi").select("key", "node", "side", "label")
-    other = small.select(F.col("key").alias("_key"), F.col("node").alias("pivot"), F.col("side").alias("_side"), F.col("label").alias("_label"))
-    return (small.join(other, (F.col("key") == F.col("_key")) & (F.col("node") < F.col("pivot")))
-            .where("label != _label and (side = 0 or side != _side)").select("node", "pivot").distinct()
-            .select(F.lit(0).cast("long").alias("path"), "node", "pivot", F.lit(0).cast("long").alias("score"), F.lit(False).alias("again")))
+def _half_of_grams(docs: DataFrame) -> DataFrame:
+    """``node`` and ``gram`` for the n-grams of every text whose hash is even."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                sets = _sets(chunk)
+                nodes = np.repeat(_nodes(sets), [len(s) for s in sets])
+                grams = np.concatenate(sets).view(np.int64)
+                even = grams & 1 == 0
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[even]), pa.array(grams[even])], names=["node", "gram"])
 
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "node long, gram long")
 
-def _whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``whole``, all n-grams of the given sets, read from their texts."""
-    ids = sets.join(nodes, "node", "left_semi").select(F.col("doc_id").alias("_wanted")).checkpoint()
-    few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    wanted = docs.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("_wanted"), "left_semi")
-    return written(_ngram_sets(wanted, None).select("node", F.col("grams").alias("whole")), "ngrams")
+
+def _whole_sets(docs: DataFrame) -> DataFrame:
+    """``node`` and ``grams``, the whole set, of every text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                sets = _sets(chunk)
+                yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), _lists(sets)], names=["node", "grams"])
+
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "node long, grams array<bigint>")
+
+
+def _lone_grams(postings: DataFrame) -> DataFrame:
+    """``node`` and ``lone``: how many of its n-grams no other set holds.  Such an
+    n-gram names its only set, so no join is needed; copies of a set are one."""
+    return (postings.groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+            .groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
+
+
+def _with_possible_links(sets: DataFrame, postings: DataFrame) -> DataFrame:
+    """The rows of ``sets`` of which at most a fifth of the n-grams stands in no other set."""
+    return (sets.join(_lone_grams(postings).withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
+            .where(F.coalesce("lone", F.lit(0)) <= F.floor(F.col("n") / 5)).drop("_node", "lone"))
+
+
+def _index(sets: DataFrame) -> DataFrame:
+    """``node`` and ``key``: rare n-grams and pairs of frequent ones, as the module describes."""
+    postings = sets.select("node", "n", F.explode("grams").alias("gram"))
+    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).where("held > 1").withColumnRenamed("gram", "_gram")
+    ordered = (postings.join(shared, F.col("gram") == F.col("_gram")).groupBy("node", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("held", "gram"))).alias("grams")))
+    split = ordered.select("node", "n", F.size("grams").alias("shared"),
+                           F.filter("grams", lambda g: g.held <= FREQUENT).alias("rare"),
+                           F.transform(F.filter("grams", lambda g: g.held > FREQUENT), lambda g: g.gram).alias("frequent"))
+    alone = F.col("n") - F.col("shared")
+    prefix = F.greatest(F.floor(F.col("n") / 5) + 1 - alone, F.lit(0)).cast("int")
+    left = F.floor(F.col("n") / 4) - alone - F.size("rare")
+    pairs = F.least(2 * left + 1, F.size("frequent") - 1)
+    singles = F.transform(F.slice("rare", F.lit(1), prefix), lambda g: g.gram)
+    neighbours = F.transform(F.slice("frequent", F.lit(1), F.greatest(pairs, F.lit(0)).cast("int")),
+                             lambda g, i: F.xxhash64(g, F.get("frequent", i + 1)))
+    return split.select("node", F.explode(F.concat(singles, neighbours)).alias("key"))
+
+
+def _families(index: DataFrame) -> DataFrame:
+    """``node`` and ``family`` for all sets that keys connect to others."""
+    hubs = (index.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
+            .select(F.col("key").alias("_key"), "hub"))
+    met = index.join(hubs, F.col("key") == F.col("_key")).select("node", "hub").distinct()
+    return connected_components(met, "node", "hub").select(F.col("node").alias("_node"), F.col("component").alias("family"))
+
+
+def _labels(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The linked ones of ``nodes``, each with one node of those that links connect it to."""
+    sizes = np.array([len(s) for s in sets])
+    grams, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    on = held[column] > 1
+    row, column = row[on], (np.cumsum(held > 1) - 1)[column[on]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        holds = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - low)), np.float32)
+        holds[row[part], column[part] - low] = 1
+        common += holds @ holds.T
+    linked = np.stack([9 * common[i].astype(np.int64) >= 4 * (sizes[i] + sizes) for i in range(len(sets))])
+    label = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        if label[i] < 0:
+            new = np.array([i])
+            while len(new):
+                label[new] = i
+                new = np.flatnonzero(linked[new].any(0) & (label < 0))
+    some = np.bincount(label, minlength=len(sets))[label] > 1
+    return nodes[some], nodes[label[some]]
+
+
+def _linked(sets: DataFrame) -> DataFrame:
+    """``a`` and ``b``: linked sets of each ``family``, with one that links connect them to."""
+    weight = F.col("n") + PER_SET
+    blocks = (sets.groupBy("family").agg(F.ceil(F.sum(weight) / BLOCK).cast("int").alias("blocks"))
+              .withColumnRenamed("family", "_family"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # Every two blocks of a family meet in one task; a family of one block meets itself.
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
+                      .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
+    parts = (sets.join(blocks, F.col("family") == F.col("_family")).withColumn("block", block).withColumn("other", other)
+             .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "grams"))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            family, low, high, node = (batch.column(i).to_numpy() for i in range(4))
+            for i, grams in enumerate(batch.column(4)):
+                yield (family[i], low[i], high[i]), node[i], grams.values.to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in groupby(rows(batches), key=lambda r: r[0]):
+            _, nodes, sets = zip(*part)
+            if len(nodes) > 1:
+                a, b = _labels(np.array(nodes), list(sets))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return (parts.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
+            .mapInArrow(run, "a long, b long"))
 
 
 def _connected(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``label``, the same for all sets that links of a similarity
     of 0.8 or more connect, for every set that has a link."""
-    pairs = _against_pivots(_first_index(sets), 1).checkpoint()
-    prefixes = sets.select("node", F.col("grams").alias("prefix"))
+    # A written table has a known size: Spark sends its ids to the texts while they are few.
+    possible = written(_with_possible_links(sets, _half_of_grams(docs)).select(F.col("doc_id").alias("_wanted")), "possible")
     release_unused(docs.sparkSession)
-    links = whole = labels = None
-    small = SMALL_GROUP
-    while not pairs.isEmpty():
-        shared = F.size(F.array_intersect("prefix", "pivot_prefix"))
-        near = shared > F.least(F.lit(FAR), F.floor(F.size("prefix") / 3))
-        seen = (pairs.join(prefixes, "node")
-                .join(prefixes.select(F.col("node").alias("pivot"), F.col("prefix").alias("pivot_prefix")), "pivot")
-                .select("path", "node", "pivot", "score", "again",
-                        near.alias("near"), F.when(F.col("again"), _keys(F.array_except("prefix", "pivot_prefix"), REST,
-                                                                         F.when(near, 1).otherwise(0), 6)).alias("apart")).checkpoint())
-        near = seen.where("near").drop("near")
-        needed = near.select("node").union(near.select("pivot")).distinct()
-        if whole is not None:
-            needed = needed.join(whole.select("node"), "node", "left_anti")
-        if not needed.isEmpty():
-            more = _whole_sets(docs, sets, needed)
-            whole = more if whole is None else whole.unionByName(more)
-        if whole is not None:
-            added, missing = F.array_except("whole", "pivot_whole"), F.array_except("pivot_whole", "whole")
-            compared = (near.join(whole, "node")
-                        .join(whole.select(F.col("node").alias("pivot"), F.col("whole").alias("pivot_whole")), "pivot")
-                        .select("path", "node", "pivot", "score", "again", "apart", F.size("pivot_whole").alias("size"),
-                                added.alias("added"), missing.alias("missing"))
-                        .withColumn("weight", 5 * F.size("missing") + 4 * F.size("added"))
-                        .withColumn("linked", F.col("weight") <= F.col("size"))
-                        .withColumns({c: F.when(F.col("again"), F.col(c)) for c in ("added", "missing")}).checkpoint())
-            found = compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-            links = found if links is None else links.unionByName(found)
-            labels = connected_components(links).select("node", F.col("component").alias("label")).checkpoint()
-            links = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-            keyed = _indexed_differences(compared.where("again"))
-            far = seen.where("not near").withColumnRenamed("apart", "rest")
-            every = (keyed.select("path", "node", "pivot", "score", "again", "linked", F.concat("rest", "apart").alias("rest"))
-                     .unionByName(far.drop("near").withColumn("linked", F.lit(False))))
-        else:
-            every = seen.drop("near").withColumnRenamed("apart", "rest").withColumn("linked", F.lit(False))
-        every = every.where("again")
-        every = (every.withColumn("label", F.col("node")) if labels is None else
-                 every.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))).checkpoint()
-        del pairs, seen, near, needed
-        compared = found = keyed = more = far = None
-        release_unused(docs.sparkSession)
-        unsettled = (every.groupBy("path", "pivot").agg(F.count(F.lit(1)).alias("members"), F.min("linked").alias("all_linked"))
-                     .where("members > 1 and not all_linked").select(F.col("path").alias("_path"), F.col("pivot").alias("_pivot")))
-        index = (every.join(unsettled, (F.col("path") == F.col("_path")) & (F.col("pivot") == F.col("_pivot")), "left_semi")
-                 .select(F.xxhash64("path", "pivot").alias("path"), "node", "score", "label", F.explode("rest").alias("g"))
-                 .select("path", "node", "score", "label", "g.side", F.xxhash64("path", "g.gram", "g.kind").alias("key"))).checkpoint()
-        pairs = _against_pivots(index, small).unionByName(_within_groups(index, small)).checkpoint()
-        small *= 4
-        del every, unsettled, index
-    return labels if labels is not None else docs.sparkSession.createDataFrame([], "node long, label long")
+    texts = docs.join(possible, F.col("doc_id") == F.col("_wanted"), "left_semi")
+    whole = written(_whole_sets(texts).groupBy("node").agg(F.first("grams").alias("grams"))
+                    .withColumn("n", F.size("grams").cast("long")), "ngrams")
+    # Without the sets that are gone, others hold more n-grams alone.
+    for _ in range(2):
+        left = _with_possible_links(whole.select("node", "n"), whole.select("node", F.explode("grams").alias("gram")))
+        whole = written(whole.join(left.select(F.col("node").alias("_node")), F.col("node") == F.col("_node"), "left_semi"), "ngrams")
+    families = _families(_index(whole).checkpoint()).checkpoint()
+    links = _linked(whole.join(families, F.col("node") == F.col("_node")).drop("_node")).checkpoint()
+    return connected_components(links).select("node", F.col("component").alias("label"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -286,9 +234,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows are linked like any copies; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    rows = written(_ngram_sets(docs, PREFIX), "prefixes")
+    rows = written(_sizes(docs), "sizes")
     sets = (rows.where("n > 0 and doc_id is not null").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("grams").alias("grams"))).checkpoint()
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))).checkpoint()
     members = (sets.select("node", "doc_id").join(_connected(docs, sets), "node", "left")
                .withColumn("label", F.coalesce("label", "node")))
     least = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
