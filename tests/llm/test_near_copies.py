@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from innkeeper.llm import ngram_join
 from innkeeper.llm.ngram_join import similar_documents
 
 
@@ -58,3 +59,16 @@ def test_near_copies_meet_whatever_others_share_with_them(spark, make):
     texts = make()
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == least_of_group(texts)
+
+
+def test_a_large_family_is_compared_in_blocks(spark, monkeypatch):
+    """Frequent n-grams are indexed in pairs, and near copies on both sides of the threshold are split over tasks."""
+    monkeypatch.setattr(ngram_join, "FREQUENT", 4)
+    monkeypatch.setattr(ngram_join, "BLOCK", 8_000)
+    rng = random.Random(13)
+    base = made_up_words(rng, 200)
+    texts = [near_copy(rng, base, rng.randint(1, 9)) for _ in range(90)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    expected = least_of_group(texts)
+    assert 1 < len(set(expected.values())) < 90
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == expected
