@@ -4,14 +4,16 @@ import collections
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from innkeeper.llm.mixing import mix_sources, plan_mix
 from innkeeper.llm.ngram_join import keep_one_of_each, similar_documents
 from innkeeper.llm.quality import judge_documents, keep_good_documents
-from innkeeper.llm.substrings import remove_repeated_passages
+from innkeeper.llm.substrings import _stretches, remove_repeated_passages
 from innkeeper.llm.templates import drop_recurring_lines
+from innkeeper.llm.words import chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -80,6 +82,18 @@ def test_repeated_passages_equal_brute_force(docs):
     assert got == expected
 
 
+def test_windows_fall_into_few_stretches():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(n)) for n in (0, 19, 20, 21, 3000)]
+    (chunk,) = chunks(pa.array(texts))
+    for length in (4, 20):
+        _, first, anchors, low, high = _stretches(chunk, length)
+        windows = [w for a, b in zip(low, high) for w in range(a, b + 1)]
+        assert windows == [w for a, b in zip(first, first[1:]) for w in range(a, b - length + 1)]
+        assert len(anchors) == len(low)
+    assert len(low) < len(windows) / 6
+
+
 def test_quality_measures_equal_brute_force(docs):
     rows = {r.doc_id: r for r in judge_documents(docs).collect()}
     for doc, text, *_ in made_up_rows():
