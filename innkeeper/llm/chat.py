@@ -63,7 +63,7 @@ def turn_pieces(turns: Iterable[Turn], render: Callable[[list[Turn]], str], inde
 
 
 def format_conversations(turns: DataFrame, render: Callable[[list[Turn]], str] = render_turns,
-                         independent: bool | None = None) -> DataFrame:
+                         independent: bool = False) -> DataFrame:
     """Render every conversation, turn by turn.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns
@@ -72,12 +72,12 @@ def format_conversations(turns: DataFrame, render: Callable[[list[Turn]], str] =
     within each partition; the pieces joined are the formatted conversation.
     Null roles and texts are empty; rows with a null ``conv_id`` form one
     conversation; null turns come first; repeated rows are repeated turns.
-    Conversations stream through their task a few turns at a time.  Raises
-    :class:`RewritesHistory` for a template that does.  ``independent`` is as
-    for :func:`turn_pieces`; unless given, it holds for the default template
-    only.  With others, time grows with the square of a conversation's length.
+    Every template's output for a turn is compared with that for the turns
+    before it, the default one's too, and :class:`RewritesHistory` is raised for
+    a template that changes it.  So time grows with the square of a
+    conversation's length, and a task holds one conversation at a time, unless
+    the caller declares the template ``independent``, as for :func:`turn_pieces`.
     """
-    alone = render is render_turns if independent is None else independent
     source = (turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
@@ -91,7 +91,7 @@ def format_conversations(turns: DataFrame, render: Callable[[list[Turn]], str] =
                 for conv, role, text in zip(*(c.to_pylist() for c in part.columns)):
                     if conv != current:
                         current, place, feed = conv, 0, []
-                        pieces = turn_pieces(iter(feed.pop, None), render, alone)
+                        pieces = turn_pieces(iter(feed.pop, None), render, independent)
                     feed.append((role, text))
                     out.append(next(pieces))
                     places.append(place)

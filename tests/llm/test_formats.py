@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from innkeeper.llm import chat
 from innkeeper.llm.bpe import SPLIT_PATTERN, ByteBpe
 from innkeeper.llm.chat import RewritesHistory, conversation_digests, format_conversations, read_turn, render_turns, turn_pieces
 from innkeeper.llm.neighbours import nearest_neighbours
@@ -63,6 +64,13 @@ def test_conversations(spark):
     assert conversation_digests(format_conversations(turns.limit(0))).count() == 0
 
 
+def test_default_template_is_compared_with_its_earlier_output(spark, monkeypatch):
+    monkeypatch.setattr(chat, "render_turns", lambda turns: f"{len(turns)} turns")
+    turns = spark.createDataFrame([(1, i, "user", "made up") for i in range(2)], "conv_id long, turn long, role string, text string")
+    with pytest.raises(Exception, match="RewritesHistory"):
+        format_conversations(turns, chat.render_turns).collect()
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "u", "same"), (5, "v", "same"), (3, None, None), (None, "w\r\nx", "same"), (4, "y", "WARC/1.1\r\n\r\n" * 9), (2, "z", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
