@@ -19,7 +19,7 @@ from innkeeper.hotel import schemas as S
 from innkeeper.hotel import specs as H
 from innkeeper.operators.calendar import DEFAULT_END, DEFAULT_START, build_date_dim
 from innkeeper.operators.facts import FactLoad, load_facts
-from innkeeper.operators.joins import BROADCAST_MAX_ROWS, bounded
+from innkeeper.operators.joins import BROADCAST_MAX_ROWS, bounded, distinct_keys
 from innkeeper.operators.quality import StageResult, validate
 from innkeeper.operators.scd import build_history, latest_per_key
 from innkeeper.sources.extracts import read_extract
@@ -159,11 +159,13 @@ class HotelWarehouse:
 
     def is_small(self, name: str) -> bool:
         """Whether dimension ``name`` has few enough rows to be broadcast.  It cannot
-        have more than its extract, whose rows are counted from file footers;
-        only if those are too many is the dimension built to be counted."""
+        have more than its extract, whose rows are counted from file footers, and
+        hardly fewer than the extract has keys; only if neither decides is the
+        dimension built to be counted."""
         if name not in self._small:
-            self._small[name] = any(bounded(df(), BROADCAST_MAX_ROWS)[0] is not None
-                                    for df in (lambda: self.raw[H.HISTORY_SOURCE[name]], lambda: self.history(name)))
+            raw, most = self.raw[H.HISTORY_SOURCE[name]], BROADCAST_MAX_ROWS
+            self._small[name] = (bounded(raw, most)[0] is not None
+                                 or distinct_keys(raw, H.HISTORIES[name].key).count() <= most and bounded(self.history(name), most)[0] is not None)
         return self._small[name]
 
     # facts
@@ -175,7 +177,8 @@ class HotelWarehouse:
         checked = frozenset(d for d in histories if self._small.get(d))
         large = frozenset(d for d in histories if self._small.get(d) is False)
         return load_facts(self.accepted(spec.source), spec, histories, H.HISTORIES,
-                          H.FACT_COLUMNS[fact_table], self.boundary, checked=checked, large=large)
+                          H.FACT_COLUMNS[fact_table], self.boundary, checked=checked, large=large,
+                          version_rows={d: self.raw[H.HISTORY_SOURCE[d]] for d in histories})
 
     @cached_property
     def _booking_load(self) -> FactLoad:

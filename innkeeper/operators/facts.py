@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeeper.functions.dates import date_key
 from innkeeper.functions.hashing import stable_key
 from innkeeper.operators.asof import with_last_version
-from innkeeper.operators.joins import HOT_KEY_ROWS, bounded, split_hot_left_join
+from innkeeper.operators.joins import HOT_KEY_ROWS, bounded, hot_keys, split_hot_left_join
 from innkeeper.operators.keys import with_copy_ordinal
 from innkeeper.operators.scd import VALID_FROM, VALID_TO
+from innkeeper.session import written
 from innkeeper.specs import FactSpec, HistorySpec, Lookup
 
 MISSING = "missing"
@@ -29,6 +30,9 @@ MISSING = "missing"
 # joined by shuffle, with the facts of hot business keys split over tasks.
 LOOKUP_BROADCAST_ROWS = 2_000_000
 
+# Facts of a key with more versions than this are joined to them by ranges of time.
+LONG_HISTORY = 1_000
+
 
 @dataclass
 class FactLoad:
@@ -39,9 +43,29 @@ class FactLoad:
     resolved: DataFrame
 
 
+def _left_join_versions(fact: DataFrame, versions: DataFrame, key: str, at: str, prefix: str, in_range: Column, version_rows: DataFrame) -> DataFrame:
+    """``fact`` left-joined to its valid version, where there are too many versions to broadcast.
+
+    Most keys have few versions, so that an equi-join compares each fact with
+    few rows, and adaptive execution splits the facts of a hot key.  Only facts
+    of keys with long histories take the dearer way by ranges of time.
+    """
+    long = written(hot_keys(version_rows, version_rows.columns[0], LONG_HISTORY).select("_hot_key"), "long-histories")
+    same = F.col(key) == F.col(f"{prefix}_k")
+    if long.isEmpty():
+        return fact.join(versions, same & in_range, "left")
+    is_long, long = F.col(key) == F.col("_hot_key"), F.broadcast(long)
+    few = fact.join(long, is_long, "left_anti").join(versions, same & in_range, "left")
+    found = with_last_version(fact.join(long, is_long, "left_semi"), versions.join(long, F.col(f"{prefix}_k") == F.col("_hot_key"), "left_semi"),
+                              key, at, f"{prefix}_k", f"{prefix}_vf", "_version")
+    valid = F.col(at) < F.col(f"_version.{prefix}_vt")
+    return few.unionByName(found.select(*fact.columns, *[F.when(valid, F.col(f"_version.{c}")).alias(c) for c in versions.columns]))
+
+
 def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec, lookup: Lookup,
                    at: str, boundary: str = "half_open", broadcast_rows: int | None = LOOKUP_BROADCAST_ROWS,
-                   hot_rows: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
+                   hot_rows: int | None = None, key_source: DataFrame | None = None,
+                   version_rows: DataFrame | None = None) -> DataFrame:
     """Left-join ``fact`` to the version of ``history`` valid at ``fact[at]``.
 
     Adds ``hist_spec.sk_column`` (NULL when no version matches) and, when the
@@ -52,11 +76,13 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
     ``broadcast_rows`` bounds the history size that is broadcast; ``0`` says
     the history is known to be larger, ``None`` that the caller already
     placed it (broadcast) and it is joined as given.  A larger history is
-    joined by ranges of time (see :func:`with_last_version`), which split hot
-    keys on either side.  With a closed boundary, or with ``hot_rows``, it is
-    joined by shuffle, and the facts of keys with more than ``hot_rows`` rows
-    (default :data:`HOT_KEY_ROWS`) are split; keys are counted on
-    ``key_source`` when given (see :func:`split_hot_left_join`).
+    joined by shuffle, and by ranges of time (see :func:`with_last_version`) for
+    keys with more than :data:`LONG_HISTORY` versions.  Versions are counted on
+    ``version_rows`` when given: a cheaper frame with the business key and at
+    least as many rows per key.  With a closed boundary, or with ``hot_rows``,
+    the facts of keys with more than ``hot_rows`` rows (default
+    :data:`HOT_KEY_ROWS`) are split; keys are counted on ``key_source`` when
+    given (see :func:`split_hot_left_join`).
     """
     prefix = f"_{lookup.name}"
     versions = history.select(F.col(hist_spec.key).alias(f"{prefix}_k"),
@@ -73,9 +99,8 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
         placed = versions if small is None else F.broadcast(small)
         joined = fact.join(placed, (F.col(lookup.fact_key) == F.col(f"{prefix}_k")) & in_range, "left")
     elif boundary == "half_open" and hot_rows is None:
-        found = with_last_version(fact, versions, lookup.fact_key, at, f"{prefix}_k", f"{prefix}_vf", "_version")
-        valid = ts < F.col(f"_version.{prefix}_vt")
-        joined = found.select(*fact.columns, *[F.when(valid, F.col(f"_version.{c}")).alias(c) for c in versions.columns])
+        counted = (history if version_rows is None else version_rows).select(hist_spec.key)
+        joined = _left_join_versions(fact, versions, lookup.fact_key, at, prefix, in_range, counted)
     else:
         joined = split_hot_left_join(fact, versions, lookup.fact_key, f"{prefix}_k", in_range,
                                      HOT_KEY_ROWS if hot_rows is None else hot_rows, key_source)
@@ -87,20 +112,22 @@ def attach_version(fact: DataFrame, history: DataFrame, hist_spec: HistorySpec,
 def resolve(fact: DataFrame, spec: FactSpec, histories: dict[str, DataFrame],
             hist_specs: dict[str, HistorySpec], boundary: str = "half_open",
             checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset(),
-            key_source: DataFrame | None = None) -> DataFrame:
+            key_source: DataFrame | None = None, version_rows: dict[str, DataFrame] | None = None) -> DataFrame:
     """Apply every lookup of ``spec``; adds the surrogate keys and ``missing``,
     the comma-joined names of failed lookups (NULL when all succeed).
     Histories named in ``checked`` were already broadcast by the caller and
     are joined as given; those in ``large`` are known to be too big to
     broadcast; the others are size-checked here.  ``key_source`` (default
     ``fact``) is where hot lookup keys are counted: it must hold the fact's
-    rows per key, as the accepted rows do before row ids are added."""
+    rows per key, as the accepted rows do before row ids are added.
+    ``version_rows`` are, per history, as for :func:`attach_version`."""
     out = fact
     for lookup in spec.lookups:
         rows = (None if lookup.dimension in checked else 0 if lookup.dimension in large
                 else LOOKUP_BROADCAST_ROWS)
         out = attach_version(out, histories[lookup.dimension], hist_specs[lookup.dimension], lookup,
-                             spec.at, boundary, rows, key_source=fact if key_source is None else key_source)
+                             spec.at, boundary, rows, key_source=fact if key_source is None else key_source,
+                             version_rows=(version_rows or {}).get(lookup.dimension))
     failed = [F.when(F.col(hist_specs[lk.dimension].sk_column).isNull(), F.lit(lk.name))
               for lk in spec.lookups]
     missing = F.concat_ws(",", *failed) if failed else F.lit("")
@@ -149,7 +176,8 @@ def count_changes(before: DataFrame, after: DataFrame, row: list[str], versions:
 def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFrame] | None = None,
                hist_specs: dict[str, HistorySpec] | None = None, output: list[str] | None = None,
                boundary: str = "half_open", ordinal_offsets: DataFrame | None = None,
-               checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset()) -> FactLoad:
+               checked: frozenset[str] = frozenset(), large: frozenset[str] = frozenset(),
+               version_rows: dict[str, DataFrame] | None = None) -> FactLoad:
     """Resolve and key ``accepted`` rows of a fact.
 
     ``output`` lists the fact table's columns in order; lookup keys, the
@@ -158,7 +186,7 @@ def load_facts(accepted: DataFrame, spec: FactSpec, histories: dict[str, DataFra
     base = (with_row_ids(accepted, spec.row_id, accepted.columns, ordinal_offsets) if spec.row_id
             else accepted)
     resolved = resolve(base, spec, histories or {}, hist_specs or {}, boundary, checked, large,
-                       key_source=accepted)
+                       key_source=accepted, version_rows=version_rows)
     resolved = with_date_keys(resolved, spec.date_keys)
     ok = F.col(MISSING).isNull()
     loaded = resolved.where(ok)

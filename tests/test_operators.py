@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from innkeeper.operators import facts as facts_module
 from innkeeper.operators.changes import assign_weighted, sample_keys
 from innkeeper.operators.facts import attach_version, with_row_ids
 from innkeeper.operators.intervals import coverage_by_day
@@ -51,6 +52,23 @@ def test_lookup_takes_later_version_on_boundary(spark):
     assert closed.count() == 4
 
 
+def test_only_long_histories_are_joined_by_ranges(spark, monkeypatch):
+    monkeypatch.setattr(facts_module, "LONG_HISTORY", 5)
+    ranged = []
+    by_ranges = facts_module.with_last_version
+    monkeypatch.setattr(facts_module, "with_last_version", lambda facts, *args: ranged.append(facts) or by_ranges(facts, *args))
+    hours = [T + dt.timedelta(hours=h) for h in range(12)]
+    versions = [(i, "long", hours[i], hours[i + 1]) for i in range(9)] + [(20, "short", hours[1], hours[4]), (21, "short", hours[6], OPEN_END)]
+    hist = spark.createDataFrame(versions, "sk long, k string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    facts = spark.createDataFrame([(k, h) for k in ("long", "short", "none", None) for h in [*hours, None]], "fk string, at timestamp_ntz")
+    spec, lookup = HistorySpec("d", "k", (), "sk"), Lookup("x", "d", "fk")
+    pairs = lambda rows: sorted(((r.fk, r.at, r.sk) for r in attach_version(facts, rows, spec, lookup, "at", broadcast_rows=0).collect()), key=str)
+    valid = lambda rows: sorted(((f.fk, f.at, next((s for s, k, a, b in rows if k == f.fk and f.at and a <= f.at < b), None)) for f in facts.collect()), key=str)
+    assert pairs(hist.where("k = 'short'")) == valid(versions[9:]) and not ranged
+    assert pairs(hist) == valid(versions)
+    assert {r.fk for r in ranged[0].collect()} == {"long"}
+
+
 def test_split_hot_join_equals_plain_join(spark):
     # Made-up rows: "hot" holds most facts, many of them identical copies;
     # the rest cover null keys, keys with no version and version boundaries.
