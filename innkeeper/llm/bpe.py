@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct pieces a task remembers, and the cells of one padded matrix.
-REMEMBERED_PIECES = 400_000
-MATRIX_CELLS = 1 << 20
+# What a task holds at once beside its rows: distinct cuts remembered, characters
+# encoded together, and cells of one padded matrix.
+REMEMBERED_CUTS = 100_000
+GROUP_CHARS = 1 << 18
+MATRIX_CELLS = 1 << 17
 
 _NONE = np.int32(2**31 - 1)
 # A space at which a piece may not start: white space or nothing follows.
@@ -89,7 +91,6 @@ class ByteBpe:
         if not triples:
             left, right, merged = left[:0], right[:0], merged[:0]
         self.pairs = PairTable(left, right, merged)
-        self.known: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
         self.cuts_at_spaces = pattern == SPLIT_PATTERN
 
@@ -151,14 +152,11 @@ class ByteBpe:
                 r, a = every[ok], a[ok]
                 ranks[r, a] = self.pairs.get(ids[r, a], ids[r, a + 1])
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        new = list({p for p in pieces if p not in self.known})
-        self.known.update(zip(new, self.encode_pieces([p.encode() for p in new])))
-
     def _encode_split(self, texts: list[str]) -> list[bytes]:
         split = [self.split(t) for t in texts]
-        self._learn(p for pieces in split for p in pieces)
-        return [b"".join([self.known[p] for p in pieces]) for pieces in split]
+        pieces = list({p for found in split for p in found})
+        ids = dict(zip(pieces, self.encode_pieces([p.encode() for p in pieces])))
+        return [b"".join([ids[p] for p in found]) for found in split]
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, packed as little-endian unsigned 32-bit integers.
@@ -180,10 +178,8 @@ class ByteBpe:
             for i in short:
                 found[i] = [after[p] for p in cut[i][1:]]
             out = [head + b"".join(ids) if ids else head for head, ids in zip(heads, found)]
-            if len(after) > REMEMBERED_PIECES:
+            if len(after) > REMEMBERED_CUTS:
                 after.clear()
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
         return out
 
     def decode(self, ids: bytes) -> bytes:
@@ -198,7 +194,7 @@ def rank_lines(spark: SparkSession, path: str) -> list[bytes]:
         return f.read().splitlines()
 
 
-def _in_groups(texts: pa.Array, most: int = 1 << 21) -> Iterator[list[str]]:
+def _in_groups(texts: pa.Array, most: int = GROUP_CHARS) -> Iterator[list[str]]:
     group, held = [], 0
     for t in texts:
         t = t.as_py() or ""

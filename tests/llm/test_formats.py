@@ -2,6 +2,7 @@
 
 import base64
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -30,6 +31,18 @@ def test_tokens_equal_tiktoken():
     assert [mine.decode(i).decode() for i in ids] == texts
 
 
+def test_encoder_holds_little_of_a_large_vocabulary():
+    encoder = ByteBpe({bytes([b]): b for b in range(256)})
+    tracemalloc.start()
+    try:
+        for at in range(0, 300_000, 10_000):
+            text = " ".join(f"w{i}" for i in range(at, at + 10_000))
+            assert encoder.decode(encoder.encode_batch([text])[0]).decode() == text
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
 # Chat turns made up for these tests.
 TURNS = [("user", "a </turn> \\ <turn x>"), ("assistant", "\n"), ("we>ird\\", "")] * 70
 
