@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from innkeeper.operators.scd import OPEN_END, build_history, merge_history
+from innkeeper.operators.scd import OPEN_END, build_history, deciding_rows, merge_history
 from innkeeper.specs import HistorySpec
 
 SPEC = HistorySpec("d", "k", ("v",), "sk", changed_at="t", loaded_at="l", active_flag="live")
@@ -143,3 +143,9 @@ def test_merge_at_any_cut_equals_full_build(spark, rows, cut):
     cols = ["sk", "k", "v", "valid_from", "valid_to", "is_active"]
     assert sorted(map(tuple, merged.select(cols).collect()), key=str) == \
         sorted(map(tuple, full.select(cols).collect()), key=str)
+
+
+def test_history_of_decided_rows_is_that_of_all_rows(spark):
+    rows = [live("a", "x", 1), live("a", "y", 1, load=4), live("a", "y", 2), gone("a", 3), gone("a", 3), live("b", None, 1), ("b", "z", 2, 2, None)]
+    df = events(spark, rows)
+    assert versions(build_history(deciding_rows(df, SPEC), SPEC, decided=True)) == versions(build_history(df, SPEC))
