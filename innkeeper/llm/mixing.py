@@ -127,6 +127,8 @@ def _planned(rows: DataFrame, sizes: DataFrame, seed: int, weights: tuple[int, .
     dealt = (blocks.join(ends, F.col("source").eqNullSafe(F.col("_source")))
              .select("_source", F.col("_block").alias("_in"), "words", "copies", "left", F.when(F.col("draws") > 0, F.transform(
                  F.sequence(F.lit(1), F.col("draws")), lambda i: shard_of(F.col("last") - F.col("draws") + i))).otherwise(F.array().cast("array<int>")).alias("shards")))
+    # A written table has a known size: Spark sends the blocks to the texts while they are few, not the texts to the blocks.
+    dealt = written(dealt, "blocks")
     # Of each source, the block that its target ends in is taken document by document.
     in_block = Window.partitionBy("source", "_block").orderBy("_key", "size")
     cut = (blocked(sizes.where("size > 0"))
@@ -135,6 +137,7 @@ def _planned(rows: DataFrame, sizes: DataFrame, seed: int, weights: tuple[int, .
            .withColumn("_before", F.sum("size").over(in_block.rowsBetween(*_FIRST)) - F.col("size"))
            .withColumn("_part", F.least("size", F.greatest(F.col("left") - F.col("_before"), F.lit(0))))
            .groupBy(F.col("_key").alias("_cut_key")).agg(F.sum("_part").alias("_part"), F.count(F.lit(1)).alias("_rows")))
+    cut = written(cut, "cut-blocks")
     part = F.coalesce(F.floor(F.col("_part") / F.col("_rows")), F.when(F.col("left") > 0, F.col("size")).otherwise(0))
     taken = F.when(F.col("size") > 0, F.col("copies") * F.col("size") + part).otherwise(0).cast("long")
     shards = F.when(F.col("size") > 0, F.slice("shards", 1, (F.col("copies") + (part > 0).cast("int")).cast("int")))

@@ -252,9 +252,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     ``doc_id``, and of rows that repeat it, one.  Documents alone in their
     group stay, null ids included."""
     groups = similar_documents(docs.select("doc_id", "text"))
-    gone = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct()
+    # Written tables have a known size: Spark sends these ids to the texts while they are few.
+    gone = written(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "near-copies")
     kept = docs.join(gone, F.col("doc_id").cast("long") == F.col("_gone"), "left_anti")
-    again = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again"))
-    marked = kept.join(again, F.col("doc_id") == F.col("_again"), "left")
-    return (marked.where("_again is null").drop("_again")
-            .unionByName(marked.where("_again is not null").drop("_again").dropDuplicates(["doc_id"])))
+    again = written(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                    .select(F.col("doc_id").alias("_again")), "repeated-ids")
+    repeats = F.col("doc_id") == F.col("_again")
+    return (kept.join(again, repeats, "left_anti")
+            .unionByName(kept.join(again, repeats, "left_semi").dropDuplicates(["doc_id"])))

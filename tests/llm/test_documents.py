@@ -140,3 +140,9 @@ def test_empty_tables(spark):
     for operator in (similar_documents, keep_one_of_each, remove_repeated_passages, judge_documents, keep_good_documents,
                      drop_recurring_lines, plan_mix, mix_sources):
         assert operator(empty).count() == 0, operator.__name__
+
+
+@pytest.mark.parametrize("operator", [mix_sources, keep_one_of_each])
+def test_texts_are_not_shuffled_to_meet_few_rows(docs, operator):
+    plan = operator(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
