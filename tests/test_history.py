@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from innkeeper.operators.scd import OPEN_END, build_history, deciding_rows, merge_history
-from innkeeper.specs import HistorySpec
+from innkeeper.operators.scd import OPEN_END, advance_latest, build_history, deciding_rows, merge_history
+from innkeeper.sources.store import bucket_column, with_bucket
+from innkeeper.specs import HistorySpec, OverwriteSpec
 
 SPEC = HistorySpec("d", "k", ("v",), "sk", changed_at="t", loaded_at="l", active_flag="live")
 SCHEMA = "k string, v string, live boolean, t timestamp_ntz, l timestamp_ntz"
@@ -149,3 +150,15 @@ def test_history_of_decided_rows_is_that_of_all_rows(spark):
     rows = [live("a", "x", 1), live("a", "y", 1, load=4), live("a", "y", 2), gone("a", 3), gone("a", 3), live("b", None, 1), ("b", "z", 2, 2, None)]
     df = events(spark, rows)
     assert versions(build_history(deciding_rows(df, SPEC), SPEC, decided=True)) == versions(build_history(df, SPEC))
+
+
+def test_dimensions_in_buckets_are_shuffled_once(spark):
+    rows, bucket = events(spark, [live("a", "x", 0), live("a", "y", 2), live("b", "x", 1), gone("b", 3)]), bucket_column(4)
+    dealt, latest = with_bucket(rows, "k", 4), OverwriteSpec("d", "k", ("v",), order=("l",))
+    for made, plain in (
+            (deciding_rows(dealt, SPEC, (bucket,)), deciding_rows(rows, SPEC)),
+            (build_history(dealt, SPEC, decided=True, within=(bucket,)), build_history(rows, SPEC)),
+            (advance_latest(dealt.limit(0), dealt, latest, (bucket,)), advance_latest(rows.limit(0), rows, latest))):
+        plan = made.repartition(bucket)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert sorted(made.select(*plain.columns).collect(), key=str) == sorted(plain.collect(), key=str)
